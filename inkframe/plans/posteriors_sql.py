@@ -29,3 +29,22 @@ SELECT filename, model,
        len(list_filter(probs, lambda f: len(list_filter(f, lambda v: v = list_max(f))) >= 2))::INTEGER AS n_flat
 FROM dec
 """
+
+UPSERT_MODEL_PREDICTIONS_SQL = _BEST + f"""
+, texts AS (
+  SELECT filename, model,
+         min(array_to_string(list_transform(ids, lambda i: substr('{_ALPHABET}', i + 1, 1)), '')) AS prediction
+  FROM dec GROUP BY filename, model
+), piv AS (
+  SELECT filename,
+         min(prediction) FILTER (WHERE model = 'crnn') AS crnn,
+         min(prediction) FILTER (WHERE model = 'cnn') AS cnn,
+         min(prediction) FILTER (WHERE model = 'rnn') AS rnn
+  FROM texts GROUP BY filename
+)
+SELECT coalesce(w.filename, p.filename) AS filename, w.identity,
+       coalesce(p.crnn, w.crnn_predicted) AS crnn_predicted,
+       coalesce(p.cnn, w.cnn_predicted) AS cnn_predicted,
+       coalesce(p.rnn, w.rnn_predicted) AS rnn_predicted
+FROM recognized_names w FULL OUTER JOIN piv p ON w.filename = p.filename
+"""

@@ -30,3 +30,10 @@ SELECT canvas_id, count(*) AS n_events,
   count(*) FILTER (WHERE kind_norm = 'move' AND (x < 0 OR x > 255 OR y < 0 OR y > 63)) AS n_off_canvas
 FROM ev GROUP BY canvas_id
 """
+
+PEN_ACTIVITY_WINDOWS_SQL = DISTINCT_EVENTS + """
+SELECT canvas_id, time_bucket(INTERVAL 10 MINUTE, ts) AS window_start, count(*) AS n_events,
+       count(*) FILTER (WHERE kind_norm = 'move') AS n_moves,
+       count(*) FILTER (WHERE kind_norm = 'predict') AS n_predicts
+FROM ev GROUP BY ALL
+"""

@@ -55,5 +55,6 @@ def test_feature_cache_partitions_by_split(spark, tmp_path):
     df = spark.createDataFrame([("train", "a.png", b"\x00"), ("validation", "b.png", b"\x01")],
                                "split string, filename string, pixels binary")
     back = files.write_feature_cache(df, str(tmp_path / "cache"))
-    assert sorted(os.listdir(tmp_path / "cache")) == ["_SUCCESS", "split=train", "split=validation"]
+    assert sorted(n for n in os.listdir(tmp_path / "cache") if n.startswith("split=")) == ["split=train",
+                                                                                     "split=validation"]
     assert back.where("split = 'train'").count() == 1

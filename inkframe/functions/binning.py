@@ -6,9 +6,10 @@ doubles, bin ``i`` holds ``edge_i <= v < edge_(i+1)`` and the last bin is closed
 on the right. Empty bins are emitted with ``n = 0``.
 
 Plan: one partial aggregation gives each group's range (a table with one row
-per group), the range is joined back to the values (adaptive execution
-broadcasts it when it is small), each value's bin is computed natively and
-counted with map-side partial aggregation. A hot group never sits in one task.
+per group, checkpointed so it is computed once), the range is joined back to
+the values (adaptive execution broadcasts it when it is small), each value's
+bin is computed natively and counted with map-side partial aggregation. A hot
+group never sits in one task.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inkframe.session import materialize
+
 
 def _edge(lo: Column, hi: Column, i: Column, bins: int) -> Column:
     return lo + i.cast("double") * ((hi - lo) / F.lit(float(bins)))
@@ -42,11 +45,11 @@ def equal_width_histogram(df: DataFrame, value: str, group_by: Sequence[str] = (
     vals = df.select(*groups, F.col(value).cast("double").alias("_v"), w.alias("_w")).where(F.col("_v").isNotNull())
 
     ranges = vals.groupBy(*groups).agg(F.min("_v").alias("_min"), F.max("_v").alias("_max"))
-    ranges = ranges.select(
+    ranges = materialize(ranges.select(
         *groups,
         F.when(F.col("_min") == F.col("_max"), F.col("_min") - 0.5).otherwise(F.col("_min")).alias("_lo0"),
         F.when(F.col("_min") == F.col("_max"), F.col("_max") + 0.5).otherwise(F.col("_max")).alias("_hi0"),
-    )
+    ))
 
     lo0, hi0, v = F.col("_lo0"), F.col("_hi0"), F.col("_v")
     guess = F.floor((v - lo0) / ((hi0 - lo0) / F.lit(float(bins)))).cast("int")

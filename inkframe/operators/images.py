@@ -180,6 +180,39 @@ def model_frames(images: DataFrame) -> DataFrame:
     return images.withColumn("frames", _frames(F.col("pixels")))
 
 
+_TALLIES = StructType([StructField("gray", ArrayType(LongType())), StructField("binary", ArrayType(LongType()))])
+
+
+@pandas_udf(_TALLIES)
+def _stage_tallies(content: pd.Series) -> pd.DataFrame:
+    out = []
+    for data in content:
+        try:
+            g = decode_gray(data)
+        except ImageError:
+            out.append((None, None))
+            continue
+        _, b = K.otsu_binarize(g)
+        model_input = K.rotate_clockwise(K.fit_canvas(b))
+        out.append((np.bincount(g.ravel(), minlength=256).astype(np.int64),
+                    np.bincount(model_input.ravel(), minlength=256).astype(np.int64)))
+    return pd.DataFrame(out, columns=["gray", "binary"])
+
+
+def stage_pixel_counts(listed: DataFrame, content: str = "content") -> DataFrame:
+    """``stage, value, n``: gray-level tallies of decoded images (``gray``) and of model inputs (``binary``).
+
+    Each image is decoded once and tallied for both stages; Spark sums the
+    256-value tallies with a partial aggregation.
+    """
+    t = listed.select(_stage_tallies(F.col(content)).alias("t"))
+    stages = F.explode(F.array(F.struct(F.lit("gray").alias("stage"), F.col("t.gray").alias("c")),
+                               F.struct(F.lit("binary").alias("stage"), F.col("t.binary").alias("c"))))
+    per = t.select(stages.alias("s")).where(F.col("s.c").isNotNull())
+    tallies = per.select("s.stage", F.posexplode("s.c").alias("value", "n"))
+    return tallies.where(F.col("n") > 0).groupBy("stage", "value").agg(F.sum("n").alias("n"))
+
+
 @pandas_udf(ArrayType(LongType()))
 def _pixel_counts(px: pd.Series) -> pd.Series:
     return pd.Series([np.bincount(np.frombuffer(p, dtype=np.uint8), minlength=256).astype(np.int64)

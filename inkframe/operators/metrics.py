@@ -27,6 +27,7 @@ from inkframe.operators.alignment import (
     overlap_length,
     squared_codepoint_error,
 )
+from inkframe.session import materialize
 
 
 def _pct(num: Column, den: Column) -> Column:
@@ -239,8 +240,11 @@ def similarity_scores(scored: DataFrame, keep: Sequence[str] = ("model", "row_no
 
 
 def similarity_histogram(scores: DataFrame, bins: int = 50) -> DataFrame:
-    """Per model, counts of similarity scores in equal-width bins over the observed range."""
-    return equal_width_histogram(scores, "similarity", ["model"], bins)
+    """Per model, counts of similarity scores in equal-width bins over the observed range.
+
+    The scores (a Python UDF) are checkpointed once, since binning reads them twice.
+    """
+    return equal_width_histogram(materialize(scores), "similarity", ["model"], bins)
 
 
 def similarity_quantiles(scores: DataFrame, quantiles: Sequence[float] = (0.1, 0.5, 0.9),
@@ -252,9 +256,22 @@ def similarity_quantiles(scores: DataFrame, quantiles: Sequence[float] = (0.1, 0
     return agg.select("model", "n_rows", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
+TOP_K_BUCKETS = 256
+
+
 def worst_predictions(scored_with_scores: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` least similar predictions per model (rank 1 is the worst)."""
-    order = Window.partitionBy("model").orderBy("similarity", "filename", "prediction")
-    ranked = scored_with_scores.withColumn("rank", F.row_number().over(order))
+    """The ``k`` least similar predictions per model (rank 1 is the worst).
+
+    Exact two-stage top-k: the ``k`` worst of each (model, filename-hash
+    bucket) first, then the ``k`` worst of those per model, so no task ever
+    ranks a whole model's rows.
+    """
+    cols = ["model", "filename", "identity", "prediction", "similarity"]
+    keyed = scored_with_scores.select(*cols).withColumn(
+        "_bucket", F.pmod(F.xxhash64("filename", "identity", "prediction"), F.lit(TOP_K_BUCKETS)))
+    order = ["similarity", "filename", "identity", "prediction"]
+    local = Window.partitionBy("model", "_bucket").orderBy(*order)
+    candidates = keyed.withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= k).drop("_r", "_bucket")
+    ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy("model").orderBy(*order)))
     return ranked.where(F.col("rank") <= k).select(
         "model", F.col("rank").cast("int").alias("rank"), "filename", "identity", "prediction", "similarity")

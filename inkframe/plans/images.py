@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from inkframe.functions.binning import equal_width_histogram
 from inkframe.operators import images as I
 from inkframe.plans import manifest
-from inkframe.session import new_workspace, read_table
+from inkframe.session import materialize, new_workspace, read_table
 
 KEYS = ("split", "filename")
 
@@ -136,9 +136,8 @@ def model_input_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pixel_histogram(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
     """Equal-width histograms of pixel values, gray (as decoded) and binary (model inputs)."""
-    gray = I.pixel_counts(decode_gray_images(spark, tables_dir)).withColumn("stage", F.lit("gray"))
-    binary = I.pixel_counts(preprocessed_images(spark, tables_dir)).withColumn("stage", F.lit("binary"))
-    return equal_width_histogram(gray.unionByName(binary), "value", ["stage"], bins, weight="n")
+    counts = I.stage_pixel_counts(_accepted_narrow(spark, tables_dir))
+    return equal_width_histogram(materialize(counts), "value", ["stage"], bins, weight="n")
 
 
 def attach_images(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

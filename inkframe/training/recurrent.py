@@ -1,0 +1,215 @@
+"""The recurrent-only recogniser: forward and backward passes and Adam, in NumPy.
+
+Layout (per image, 64 frames of 256 pixel values in [0, 1]):
+dense 64 + ReLU, three forward LSTM layers of 256 (gates i, f, c, o; sigmoid
+gates, tanh cell), dense 30 + softmax per frame. CTC loss is taken over frames
+2..63 with class 29 as the blank. Weights are a dict of float32 arrays named
+like the layout table (``dense1/kernel``, ``lstm1/recurrent_kernel``, ...).
+
+This is the per-shard step of the distributed trainer in
+:mod:`inkframe.training.trainer`; it holds no data between calls.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from inkframe.alphabet import BLANK, LOSS_FIRST_FRAME, N_CLASSES
+from inkframe.operators.ctc import LOSS_EPSILON
+
+N_LSTM = 3
+
+
+def layer_shapes(n_in: int = 256, dense: int = 64, hidden: int = 256, n_out: int = N_CLASSES) -> dict:
+    shapes = {"dense1/kernel": (n_in, dense), "dense1/bias": (dense,)}
+    d = dense
+    for k in range(1, N_LSTM + 1):
+        shapes[f"lstm{k}/kernel"] = (d, 4 * hidden)
+        shapes[f"lstm{k}/recurrent_kernel"] = (hidden, 4 * hidden)
+        shapes[f"lstm{k}/bias"] = (4 * hidden,)
+        d = hidden
+    shapes["dense2/kernel"] = (hidden, n_out)
+    shapes["dense2/bias"] = (n_out,)
+    return shapes
+
+
+def init_weights(seed: int, **sizes) -> dict[str, np.ndarray]:
+    """Glorot-uniform kernels, orthogonal recurrent kernels, zero biases with forget bias 1."""
+    rng = np.random.default_rng(seed)
+    out = {}
+    for name, shape in layer_shapes(**sizes).items():
+        if name.endswith("/bias"):
+            b = np.zeros(shape, dtype=np.float32)
+            if name.startswith("lstm"):
+                h = shape[0] // 4
+                b[h:2 * h] = 1.0
+            out[name] = b
+        elif name.endswith("recurrent_kernel"):
+            h = shape[0]
+            blocks = [np.linalg.qr(rng.normal(size=(h, h)))[0] for _ in range(4)]
+            out[name] = np.concatenate(blocks, axis=1).astype(np.float32)
+        else:
+            limit = np.sqrt(6.0 / (shape[0] + shape[1]))
+            out[name] = rng.uniform(-limit, limit, size=shape).astype(np.float32)
+    return out
+
+
+def _sigmoid(x):
+    return 1.0 / (1.0 + np.exp(-x))
+
+
+def _lstm_forward(x, wx, wh, b):
+    n, t_len, _ = x.shape
+    h_dim = wh.shape[0]
+    xw = x @ wx + b
+    h = np.zeros((n, h_dim), dtype=x.dtype)
+    c = np.zeros((n, h_dim), dtype=x.dtype)
+    hs, cache = np.empty((n, t_len, h_dim), dtype=x.dtype), []
+    for t in range(t_len):
+        z = xw[:, t] + h @ wh
+        i, f = _sigmoid(z[:, :h_dim]), _sigmoid(z[:, h_dim:2 * h_dim])
+        g, o = np.tanh(z[:, 2 * h_dim:3 * h_dim]), _sigmoid(z[:, 3 * h_dim:])
+        c_prev, h_prev = c, h
+        c = f * c_prev + i * g
+        tc = np.tanh(c)
+        h = o * tc
+        hs[:, t] = h
+        cache.append((i, f, g, o, c_prev, h_prev, tc))
+    return hs, cache
+
+
+def _lstm_backward(dhs, x, wx, wh, cache):
+    n, t_len, h_dim = dhs.shape
+    dz_all = np.empty((n, t_len, 4 * h_dim), dtype=dhs.dtype)
+    dwh = np.zeros_like(wh)
+    dh_next = np.zeros((n, h_dim), dtype=dhs.dtype)
+    dc_next = np.zeros((n, h_dim), dtype=dhs.dtype)
+    for t in reversed(range(t_len)):
+        i, f, g, o, c_prev, h_prev, tc = cache[t]
+        dh = dhs[:, t] + dh_next
+        do = dh * tc
+        dc = dh * o * (1 - tc * tc) + dc_next
+        dz = np.concatenate([dc * g * i * (1 - i), dc * c_prev * f * (1 - f),
+                             dc * i * (1 - g * g), do * o * (1 - o)], axis=1)
+        dwh += h_prev.T @ dz
+        dh_next = dz @ wh.T
+        dc_next = dc * f
+        dz_all[:, t] = dz
+    flat = dz_all.reshape(-1, 4 * h_dim)
+    dwx = x.reshape(-1, x.shape[2]).T @ flat
+    return dz_all @ wx.T, dwx, dwh, flat.sum(axis=0)
+
+
+def forward(weights: dict, frames: np.ndarray, keep: bool = False):
+    """Class probabilities ``(n, 64, 30)`` for ``frames`` ``(n, 64, 256)``; with ``keep`` also the cache."""
+    a0 = frames @ weights["dense1/kernel"] + weights["dense1/bias"]
+    h = np.maximum(a0, 0)
+    caches = []
+    for k in range(1, N_LSTM + 1):
+        x = h
+        h, cache = _lstm_forward(x, weights[f"lstm{k}/kernel"], weights[f"lstm{k}/recurrent_kernel"],
+                                 weights[f"lstm{k}/bias"])
+        caches.append((x, cache))
+    logits = h @ weights["dense2/kernel"] + weights["dense2/bias"]
+    logits = logits - logits.max(axis=2, keepdims=True)
+    probs = np.exp(logits)
+    probs /= probs.sum(axis=2, keepdims=True)
+    if keep:
+        return probs, (frames, a0, caches, h)
+    return probs
+
+
+def ctc_loss_and_grad(probs: np.ndarray, labels: list[np.ndarray], first: int = LOSS_FIRST_FRAME,
+                      blank: int = BLANK) -> tuple[np.ndarray, np.ndarray]:
+    """Per-row CTC loss over frames ``first..`` and its gradient with respect to the logits."""
+    n, t_all, n_cls = probs.shape
+    p = probs[:, first:].astype(np.float64) + LOSS_EPSILON
+    t_len = p.shape[1]
+    s_max = 2 * max((len(lab) for lab in labels), default=0) + 1
+    ext = np.full((n, s_max), blank, dtype=np.int64)
+    valid = np.zeros((n, s_max), dtype=bool)
+    skip = np.zeros((n, s_max), dtype=bool)
+    for r, lab in enumerate(labels):
+        s = 2 * len(lab) + 1
+        ext[r, 1:s:2] = lab
+        valid[r, :s] = True
+        e = ext[r, :s]
+        skip[r, 2:s] = (e[2:] != blank) & (e[2:] != e[:-2])
+    lp = np.log(np.take_along_axis(p, ext[:, None, :].repeat(t_len, axis=1), axis=2))
+    lp[:, :, ~valid.any(axis=0)] = -np.inf
+    lp = np.where(valid[:, None, :], lp, -np.inf)
+    neg = np.full((n, 1), -np.inf)
+    alpha = np.full((n, t_len, s_max), -np.inf)
+    alpha[:, 0, 0] = lp[:, 0, 0]
+    if s_max > 1:
+        alpha[:, 0, 1] = lp[:, 0, 1]
+    for t in range(1, t_len):
+        a = alpha[:, t - 1]
+        step = np.concatenate([neg, a[:, :-1]], axis=1)
+        jump = np.where(skip, np.concatenate([neg, neg, a[:, :-2]], axis=1)[:, :s_max], -np.inf)
+        alpha[:, t] = np.logaddexp(np.logaddexp(a, step), jump) + lp[:, t]
+    beta = np.full((n, t_len, s_max), -np.inf)
+    last = np.array([2 * len(lab) for lab in labels])
+    rows = np.arange(n)
+    beta[rows, -1, last] = lp[rows, -1, last]
+    has_label = last > 0
+    beta[rows[has_label], -1, last[has_label] - 1] = lp[rows[has_label], -1, last[has_label] - 1]
+    skip_next = np.concatenate([skip[:, 2:], np.zeros((n, 2), dtype=bool)], axis=1)[:, :s_max]
+    for t in range(t_len - 2, -1, -1):
+        b = beta[:, t + 1]
+        step = np.concatenate([b[:, 1:], neg], axis=1)
+        jump = np.where(skip_next, np.concatenate([b[:, 2:], neg, neg], axis=1)[:, :s_max], -np.inf)
+        beta[:, t] = np.logaddexp(np.logaddexp(b, step), jump) + lp[:, t]
+    log_p = np.logaddexp(alpha[rows, -1, last], np.where(has_label, alpha[rows, -1, np.maximum(last - 1, 0)],
+                                                          -np.inf))
+    loss = -log_p
+    # Occupancy of each class at each frame: sum over its states of alpha * beta / (p * P).
+    with np.errstate(invalid="ignore"):
+        occ = alpha + beta - lp - log_p[:, None, None]
+    occ = np.where(np.isfinite(occ), np.exp(occ), 0.0)
+    post = np.zeros((n, t_len, n_cls))
+    np.add.at(post, (rows[:, None, None], np.arange(t_len)[None, :, None], ext[:, None, :]), occ)
+    # Through log(y + eps) and the softmax: g_j = -r_j + y_j * sum_k r_k with r = post * y / (y + eps).
+    y = probs[:, first:].astype(np.float64)
+    r = post * y / p
+    grad = np.zeros((n, t_all, n_cls))
+    grad[:, first:] = -r + y * r.sum(axis=2, keepdims=True)
+    return loss, grad
+
+
+def backward(weights: dict, saved, dlogits: np.ndarray) -> dict[str, np.ndarray]:
+    """Gradients of every weight given the gradient at the logits."""
+    frames, a0, caches, h_top = saved
+    grads = {"dense2/kernel": h_top.reshape(-1, h_top.shape[2]).T @ dlogits.reshape(-1, dlogits.shape[2]),
+             "dense2/bias": dlogits.sum(axis=(0, 1))}
+    dh = dlogits @ weights["dense2/kernel"].T
+    for k in range(N_LSTM, 0, -1):
+        x, cache = caches[k - 1]
+        dh, dwx, dwh, db = _lstm_backward(dh, x, weights[f"lstm{k}/kernel"],
+                                          weights[f"lstm{k}/recurrent_kernel"], cache)
+        grads[f"lstm{k}/kernel"], grads[f"lstm{k}/recurrent_kernel"], grads[f"lstm{k}/bias"] = dwx, dwh, db
+    da0 = dh * (a0 > 0)
+    grads["dense1/kernel"] = frames.reshape(-1, frames.shape[2]).T @ da0.reshape(-1, da0.shape[2])
+    grads["dense1/bias"] = da0.sum(axis=(0, 1))
+    return grads
+
+
+def adam_step(weights: dict, grads: dict, m: dict, v: dict, step: int, rate: float,
+              beta1: float = 0.9, beta2: float = 0.999, eps: float = 1e-7) -> None:
+    """One Adam update in place; ``step`` is 1-based."""
+    scale = rate * np.sqrt(1 - beta2 ** step) / (1 - beta1 ** step)
+    for name, g in grads.items():
+        g = g.astype(np.float32)
+        m[name] = beta1 * m[name] + (1 - beta1) * g
+        v[name] = beta2 * v[name] + (1 - beta2) * g * g
+        weights[name] = (weights[name] - scale * m[name] / (np.sqrt(v[name]) + eps)).astype(np.float32)
+
+
+def train_batch(weights: dict, m: dict, v: dict, step: int, rate: float, frames: np.ndarray,
+                labels: list[np.ndarray]) -> float:
+    """One mini-batch of Adam on the mean CTC loss; returns the summed loss of the batch."""
+    probs, saved = forward(weights, frames, keep=True)
+    loss, dlogits = ctc_loss_and_grad(probs, labels)
+    grads = backward(weights, saved, (dlogits / len(labels)).astype(np.float32))
+    adam_step(weights, grads, m, v, step, rate)
+    return float(loss.sum())

@@ -1,0 +1,74 @@
+"""The recurrent recogniser's NumPy passes: gradient check, CTC agreement and learning a toy task."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+
+from inkframe.operators import ctc
+from inkframe.training import recurrent as R
+
+SMALL = {"n_in": 6, "dense": 4, "hidden": 5}
+
+
+def test_full_size_parameter_count():
+    assert sum(int(np.prod(s)) for s in R.layer_shapes().values()) == 1_403_486
+
+
+def test_loss_matches_ctc_operator():
+    rng = np.random.default_rng(0)
+    probs = rng.dirichlet(np.ones(30), size=(3, 64)).astype(np.float32)
+    labels = [np.array([0, 0, 5]), np.array([], dtype=np.int64), np.array([28, 1, 2, 3])]
+    loss, _ = R.ctc_loss_and_grad(probs, labels)
+    for r, lab in enumerate(labels):
+        want = ctc.ctc_nll(probs[r, 2:].astype(np.float64) + ctc.LOSS_EPSILON, lab)
+        assert np.isclose(loss[r], want, rtol=1e-6)
+
+
+def test_gradients_match_finite_differences():
+    w = {k: v.astype(np.float64) for k, v in R.init_weights(1, **SMALL).items()}
+    w["dense2/kernel"] = np.random.default_rng(2).normal(size=(5, 30))
+    rng = np.random.default_rng(3)
+    frames = rng.random((2, 9, 6))
+    labels = [np.array([1, 1]), np.array([3])]
+
+    def loss_of(weights):
+        p = R.forward(weights, frames)
+        return float(R.ctc_loss_and_grad(p, labels)[0].sum())
+
+    probs, saved = R.forward(w, frames, keep=True)
+    _, dlogits = R.ctc_loss_and_grad(probs, labels)
+    grads = R.backward(w, saved, dlogits)
+    for name in w:
+        flat = w[name].reshape(-1)
+        for idx in rng.choice(flat.size, size=min(4, flat.size), replace=False):
+            old = flat[idx]
+            flat[idx] = old + 1e-5
+            up = loss_of(w)
+            flat[idx] = old - 1e-5
+            down = loss_of(w)
+            flat[idx] = old
+            numeric = (up - down) / 2e-5
+            assert np.isclose(grads[name].reshape(-1)[idx], numeric, rtol=1e-3, atol=1e-6), name
+
+
+@pytest.mark.parametrize("seed", [0])
+def test_learns_a_toy_sequence(seed):
+    rng = np.random.default_rng(seed)
+    sizes = {"n_in": 8, "dense": 16, "hidden": 24}
+    w = R.init_weights(seed, **sizes)
+    m = {k: np.zeros_like(v) for k, v in w.items()}
+    v = {k: np.zeros_like(x) for k, x in w.items()}
+    # made-up task: each class lights its own input line for a few frames
+    def sample():
+        lab = rng.integers(0, 8, size=3)
+        f = np.zeros((20, 8), dtype=np.float32)
+        for j, c in enumerate(lab):
+            f[3 + 5 * j:6 + 5 * j, c] = 1.0
+        return f, lab
+    first = None
+    for step in range(1, 301):
+        batch = [sample() for _ in range(16)]
+        loss = R.train_batch(w, m, v, step, 1e-2, np.stack([b[0] for b in batch]), [b[1] for b in batch])
+        first = first or loss
+    assert loss < 0.2 * first

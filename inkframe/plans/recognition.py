@@ -1,0 +1,125 @@
+"""Training the recurrent recogniser and applying it to image tables and arriving scans.
+
+Training rows are cleaned manifest rows with an accepted CTC target and a
+decodable image; validation rows likewise from the validation split. A
+trained model is a weights table; jobs that apply a model take its folder,
+or train one for the given tables and keep it under the session's shared
+checkpoint folder so later jobs over the same tables reuse it.
+"""
+
+from __future__ import annotations
+
+import hashlib
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from inkframe.operators import ctc
+from inkframe.operators import images as I
+from inkframe.plans import images as image_jobs
+from inkframe.plans import manifest
+from inkframe.plans.posteriors import WIDE_COLUMNS
+from inkframe.session import checkpoint_root, new_workspace, read_table
+from inkframe.streaming import scans
+from inkframe.training import trainer
+
+MODEL = "rnn"
+KEYS = ("split", "filename")
+
+
+def labelled_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned manifest rows with their CTC targets and model inputs (``split, filename, identity,
+    row_idx, label_ids, reject_reason, pixels``); ``pixels`` is null when the row has no image."""
+    targets = manifest.ctc_targets(manifest.cleaned_manifest(spark, tables_dir))
+    imgs = image_jobs.preprocessed_images(spark, tables_dir).select(*KEYS, "pixels")
+    return targets.join(imgs, list(KEYS), "left")
+
+
+def training_counts(rows: DataFrame) -> DataFrame:
+    """Per split: rows used, rows skipped for a rejected target (by reason) and for a missing image."""
+    return rows.groupBy("split").agg(
+        F.count(F.when(F.col("reject_reason").isNull() & F.col("pixels").isNotNull(), 1)).alias("n_used"),
+        F.count(F.when(F.col("reject_reason") == "too_long", 1)).alias("n_too_long"),
+        F.count(F.when(F.col("reject_reason") == "unknown_char", 1)).alias("n_unknown_char"),
+        F.count(F.when(F.col("reject_reason").isNull() & F.col("pixels").isNull(), 1)).alias("n_missing_image"))
+
+
+def train_rnn_recognizer(spark: SparkSession, tables_dir: str, out_dir: str | None = None, epochs: int = 30,
+                         batch: int = 256, rate: float = 1e-3) -> DataFrame:
+    """Train the recurrent recogniser; write weights, loss history and row counts; return validation predictions."""
+    out = out_dir or new_workspace(spark, "train_rnn_recognizer")
+    rows = labelled_images(spark, tables_dir)
+    training_counts(rows).coalesce(1).write.mode("errorifexists").parquet(f"{out}/counts")
+    usable = rows.where(F.col("reject_reason").isNull() & F.col("pixels").isNotNull())
+    train_rows = usable.where(F.col("split") == "train")
+    valid_rows = usable.where(F.col("split") == "validation")
+    weights = trainer.train(spark, train_rows, valid_rows, out, MODEL, epochs=epochs, batch=batch, rate=rate)
+    probs = trainer.probabilities(valid_rows.select(*KEYS, "pixels"), weights, MODEL)
+    decoded = ctc.greedy_decode(probs).select(*KEYS, F.col("text").alias("prediction"))
+    labels = valid_rows.select(*KEYS, "identity")
+    return decoded.join(labels, list(KEYS)).select("filename", "identity", "prediction")
+
+
+def model_folder(spark: SparkSession, tables_dir: str, model: str = MODEL) -> str:
+    """Where the model trained for ``tables_dir`` is kept, under the shared checkpoint folder."""
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/models/{model}/{digest}"
+
+
+def trained_weights(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> dict:
+    """Weights from ``model_dir``, or from the model trained for these tables (training it once)."""
+    folder = model_dir or model_folder(spark, tables_dir)
+    try:
+        return trainer.read_weights(spark, f"{folder}/weights")
+    except AnalysisException:
+        if model_dir is not None:
+            raise
+    train_rnn_recognizer(spark, tables_dir, folder).write.mode("errorifexists").parquet(f"{folder}/predictions")
+    return trainer.read_weights(spark, f"{folder}/weights")
+
+
+def predict_posteriors(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Per-frame class probabilities of every preprocessed image under the trained model."""
+    weights = trained_weights(spark, tables_dir, model_dir)
+    return trainer.probabilities(image_jobs.preprocessed_images(spark, tables_dir), weights, MODEL)
+
+
+def score_image_table(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
+                      out_dir: str | None = None) -> DataFrame:
+    """Recognise every decodable image; merge the model's column into the wide table; record failures.
+
+    Writes ``scored`` (the returned rows), ``errors`` (undecodable files with the reason) and the
+    merged ``recognized_names`` under the output folder.
+    """
+    out = out_dir or new_workspace(spark, "score_image_table")
+    weights = trained_weights(spark, tables_dir, model_dir)
+    processed = I.preprocess(image_jobs._accepted_narrow(spark, tables_dir))
+    processed.where(F.col("error").isNotNull()).select("path", "split", "filename", "error") \
+        .write.mode("errorifexists").parquet(f"{out}/errors")
+    probs = trainer.probabilities(processed.where(F.col("error").isNull()), weights, MODEL)
+    scored = ctc.greedy_decode(probs).select("filename", "model", F.col("text").alias("prediction"))
+    scored.write.mode("errorifexists").parquet(f"{out}/scored")
+    scored = spark.read.parquet(f"{out}/scored")
+    wide = read_table(spark, tables_dir, "recognized_names").select(*WIDE_COLUMNS)
+    _merge_existing_only(wide, scored).write.mode("errorifexists").parquet(f"{out}/recognized_names")
+    return scored
+
+
+def _merge_existing_only(wide: DataFrame, scored: DataFrame) -> DataFrame:
+    """Replace the model's column for wide rows whose filename was scored; keep all else."""
+    col = f"{MODEL}_predicted"
+    new = scored.groupBy("filename").agg(F.min("prediction").alias("_new"))
+    joined = wide.join(new, "filename", "left")
+    return joined.select(*[F.coalesce(F.col("_new"), F.col(col)).alias(col) if c == col else F.col(c)
+                           for c in WIDE_COLUMNS])
+
+
+def recognize_folder_stream(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
+                            folder: str | None = None) -> DataFrame:
+    """Stream the scan listing through recognition until caught up; return every file's result."""
+    weights = trained_weights(spark, tables_dir, model_dir)
+    out = folder or new_workspace(spark, "recognize_folder_stream")
+    stream = scans.read_listing_stream(spark, tables_dir, "word_images.parquet")
+    scans.start_recognition(stream, weights, MODEL, out).awaitTermination()
+    return scans.results(spark, out)

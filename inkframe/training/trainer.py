@@ -1,0 +1,187 @@
+"""Data-parallel training of the recurrent recogniser on Spark.
+
+Each epoch is one Spark job. The model state (weights and Adam moments, a
+few tens of megabytes, independent of the data) is broadcast; each training
+shard runs mini-batch Adam steps from that state in ``applyInPandas`` and
+returns its tensors cut into chunks; Spark averages the chunks across shards,
+weighted by shard size, with a grouped-aggregate pandas UDF, and only that
+model-sized result returns to the driver for the next epoch (model averaging,
+as in Zinkevich et al. 2010 and McMahan et al. 2017). Shards are bounded in
+size by construction, so no task ever holds more than ``rows_per_shard`` rows;
+a shard's batch order is seeded by epoch and shard, so a retried task repeats
+its work exactly.
+
+The training table (model inputs and padded targets) is checkpointed once and
+read every epoch. Losses per epoch and the final weights, with a
+configuration row, are written as tables.
+"""
+
+from __future__ import annotations
+
+import io
+import json
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import BinaryType
+
+from inkframe.session import materialize
+from inkframe.training import recurrent as R
+
+CHUNK = 4096
+STATE_SCHEMA = "kind string, name string, chunk int, n long, values binary, loss double, steps int"
+WEIGHTS_SCHEMA = "model string, name string, shape array<int>, values binary, config string"
+
+
+def pack(arrays: dict[str, np.ndarray]) -> bytes:
+    buf = io.BytesIO()
+    np.savez(buf, **{k.replace("/", "|"): v for k, v in arrays.items()})
+    return buf.getvalue()
+
+
+def unpack(data: bytes) -> dict[str, np.ndarray]:
+    with np.load(io.BytesIO(data)) as z:
+        return {k.replace("|", "/"): z[k] for k in z.files}
+
+
+def frames_of(pixels: pd.Series) -> np.ndarray:
+    """Model inputs (256 rows of 64 bytes each) as ``(n, 64, 256)`` frames scaled to [0, 1]."""
+    flat = np.frombuffer(b"".join(pixels), dtype=np.uint8).reshape(len(pixels), 64, 256)
+    return flat.astype(np.float32) / np.float32(255.0)
+
+
+def labels_of(ids: pd.Series) -> list[np.ndarray]:
+    return [np.asarray([c for c in row if c >= 0], dtype=np.int64) for row in ids]
+
+
+def _epoch_fn(state_bc, epoch: int, batch: int, rate: float):
+    def run(key, pdf):
+        state = unpack(state_bc.value)
+        step0 = int(state.pop("__step__")[0])
+        weights = {k[2:]: v for k, v in state.items() if k.startswith("w:")}
+        m = {k[2:]: v for k, v in state.items() if k.startswith("m:")}
+        v = {k[2:]: v for k, v in state.items() if k.startswith("v:")}
+        shard = int(key[0])
+        order = np.random.default_rng([epoch, shard]).permutation(len(pdf))
+        pdf = pdf.iloc[order]
+        total, steps = 0.0, 0
+        for start in range(0, len(pdf), batch):
+            part = pdf.iloc[start:start + batch]
+            steps += 1
+            total += R.train_batch(weights, m, v, step0 + steps, rate, frames_of(part["pixels"]),
+                                   labels_of(part["label_ids"]))
+        rows = []
+        for kind, arrays in (("w", weights), ("m", m), ("v", v)):
+            for name, arr in arrays.items():
+                flat = arr.astype(np.float32).reshape(-1)
+                for c in range(0, max(flat.size, 1), CHUNK):
+                    rows.append((kind, name, c // CHUNK, len(pdf), flat[c:c + CHUNK].tobytes(), None, None))
+        rows.append(("loss", "", 0, len(pdf), b"", total, steps))
+        return pd.DataFrame(rows, columns=["kind", "name", "chunk", "n", "values", "loss", "steps"])
+    return run
+
+
+@pandas_udf(BinaryType())
+def weighted_mean_bytes(values: pd.Series, n: pd.Series) -> bytes:
+    """Element-wise mean of float32 chunks weighted by ``n`` (shard row counts)."""
+    stack = np.stack([np.frombuffer(b, dtype=np.float32) for b in values]).astype(np.float64)
+    w = n.to_numpy(dtype=np.float64)
+    return (w @ stack / w.sum()).astype(np.float32).tobytes()
+
+
+def _val_loss_fn(weights_bc):
+    def run(batches):
+        weights = unpack(weights_bc.value)
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            probs = R.forward(weights, frames_of(pdf["pixels"]))
+            loss, _ = R.ctc_loss_and_grad(probs, labels_of(pdf["label_ids"]))
+            yield pd.DataFrame({"loss": loss})
+    return run
+
+
+def probabilities(images: DataFrame, weights: dict[str, np.ndarray], model: str,
+                  keys: tuple[str, ...] = ("split", "filename")) -> DataFrame:
+    """``*keys, model, probs``: per-frame class probabilities of model inputs (``pixels``)."""
+    spark = images.sparkSession
+    weights_bc = spark.sparkContext.broadcast(pack(weights))
+
+    def run(batches):
+        w = unpack(weights_bc.value)
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            probs = R.forward(w, frames_of(pdf["pixels"]))
+            out = pdf[list(keys)].copy()
+            out["model"] = model
+            out["probs"] = [[list(frame) for frame in img] for img in probs.astype(np.float32)]
+            yield out
+
+    schema = ", ".join(f"{k} string" for k in keys) + ", model string, probs array<array<float>>"
+    return images.select(*keys, "pixels").mapInPandas(run, schema)
+
+
+def train(spark: SparkSession, train_rows: DataFrame, valid_rows: DataFrame, out_dir: str, model: str = "rnn",
+          epochs: int = 30, batch: int = 256, rate: float = 1e-3, seed: int = 0,
+          rows_per_shard: int = 4096) -> dict[str, np.ndarray]:
+    """Train on ``train_rows`` (``pixels, label_ids``); write ``weights`` and ``history`` under ``out_dir``."""
+    n_train = train_rows.count()
+    shards = max(1, math.ceil(n_train / rows_per_shard))
+    sharded = materialize(train_rows.select(
+        F.pmod(F.xxhash64(*train_rows.columns), F.lit(shards)).alias("shard"), "pixels", "label_ids"))
+    valid = materialize(valid_rows.select("pixels", "label_ids"))
+    weights = R.init_weights(seed)
+    m = {k: np.zeros_like(x) for k, x in weights.items()}
+    v = {k: np.zeros_like(x) for k, x in weights.items()}
+    step, history = 0, []
+    for epoch in range(1, epochs + 1):
+        state = {f"w:{k}": x for k, x in weights.items()} | {f"m:{k}": x for k, x in m.items()} | \
+                {f"v:{k}": x for k, x in v.items()} | {"__step__": np.array([step])}
+        state_bc = spark.sparkContext.broadcast(pack(state))
+        parts = sharded.groupBy("shard").applyInPandas(_epoch_fn(state_bc, epoch, batch, rate), STATE_SCHEMA)
+        parts = materialize(parts)
+        merged = (parts.where(F.col("kind") != "loss").groupBy("kind", "name", "chunk")
+                  .agg(weighted_mean_bytes("values", "n").alias("values")))
+        losses = parts.where(F.col("kind") == "loss").agg(
+            F.sum("loss").alias("loss"), F.sum("n").alias("n"), F.max("steps").alias("steps")).first()
+        pieces: dict[tuple[str, str], list] = {}
+        for r in merged.collect():
+            pieces.setdefault((r["kind"], r["name"]), []).append((r["chunk"], r["values"]))
+        shapes = R.layer_shapes()
+        for (kind, name), chunks in pieces.items():
+            flat = np.frombuffer(b"".join(b for _, b in sorted(chunks)), dtype=np.float32)
+            {"w": weights, "m": m, "v": v}[kind][name] = flat.reshape(shapes[name]).copy()
+        step += int(losses["steps"] or 0)
+        state_bc.unpersist()
+        val_loss = None
+        weights_bc = spark.sparkContext.broadcast(pack(weights))
+        val = valid.mapInPandas(_val_loss_fn(weights_bc), "loss double").agg(F.avg("loss")).first()[0]
+        weights_bc.unpersist()
+        val_loss = float(val) if val is not None else None
+        history.append((model, epoch, float(losses["loss"]) / max(int(losses["n"]), 1), val_loss))
+    spark.createDataFrame(history, "model string, epoch int, loss double, val_loss double") \
+        .coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/history")
+    write_weights(spark, weights, f"{out_dir}/weights", model,
+                  {"epochs": epochs, "batch": batch, "rate": rate, "seed": seed, "shards": shards,
+                   "train_rows": n_train})
+    return weights
+
+
+def write_weights(spark: SparkSession, weights: dict[str, np.ndarray], path: str, model: str, config: dict) -> None:
+    rows = [(model, name, list(map(int, arr.shape)), arr.astype(np.float32).tobytes(), None)
+            for name, arr in weights.items()]
+    rows.append((model, "config", [], b"", json.dumps(config, sort_keys=True)))
+    spark.createDataFrame(rows, WEIGHTS_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(path)
+
+
+def read_weights(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
+    """Load a weights table (model-sized) back into arrays."""
+    out = {}
+    for r in spark.read.parquet(path).where(F.col("name") != "config").collect():
+        out[r["name"]] = np.frombuffer(r["values"], dtype=np.float32).reshape(r["shape"]).copy()
+    return out

@@ -1,0 +1,74 @@
+"""Training and applying the recurrent recogniser: outputs, consistency between jobs, stream equals batch."""
+
+from __future__ import annotations
+
+import os
+
+import numpy as np
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
+
+from inkframe.alphabet import ALPHABET
+from inkframe.operators import ctc
+from inkframe.plans import recognition as RC
+from inkframe.streaming import scans
+
+
+@pytest.fixture(scope="module")
+def model_dir(spark, small_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("model"))
+    preds = RC.train_rnn_recognizer(spark, small_dir, folder, epochs=2)
+    preds.write.parquet(f"{folder}/predictions")
+    return folder
+
+
+def test_training_outputs(spark, model_dir):
+    preds = spark.read.parquet(f"{model_dir}/predictions").collect()
+    assert all(set(r["prediction"]) <= set(ALPHABET) for r in preds)
+    history = spark.read.parquet(f"{model_dir}/history").orderBy("epoch").collect()
+    assert [r["epoch"] for r in history] == [1, 2] and all(np.isfinite(r["loss"]) for r in history)
+    weights = spark.read.parquet(f"{model_dir}/weights")
+    assert weights.where("name = 'config'").count() == 1
+    n_params = sum(int(np.prod(r["shape"])) for r in weights.where("name <> 'config'").collect())
+    assert n_params == 1_403_486
+    counts = spark.read.parquet(f"{model_dir}/counts").collect()
+    assert {r["split"] for r in counts} <= {"train", "validation"}
+
+
+def test_posteriors_and_scores_agree(spark, small_dir, model_dir, tmp_path):
+    probs = RC.predict_posteriors(spark, small_dir, model_dir)
+    rows = probs.collect()
+    assert rows
+    for r in rows:
+        p = np.asarray(r["probs"], dtype=np.float64)
+        assert p.shape == (64, 30) and np.allclose(p.sum(axis=1), 1.0, atol=1e-5)
+    decoded = {r["filename"]: r["text"] for r in ctc.greedy_decode(probs).collect()}
+    scored = RC.score_image_table(spark, small_dir, model_dir, str(tmp_path / "score"))
+    assert {r["filename"]: r["prediction"] for r in scored.collect()} == decoded
+    merged = spark.read.parquet(str(tmp_path / "score" / "recognized_names"))
+    wide = spark.read.parquet(f"{small_dir}/recognized_names.parquet")
+    assert merged.count() == wide.count()
+    changed = merged.join(scored.select("filename"), "filename", "left_semi").where(
+        F.col("rnn_predicted").isNull())
+    assert changed.count() == 0
+    again = RC._merge_existing_only(merged, scored)
+    assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, merged.collect()), key=repr)
+
+
+def test_folder_stream_equals_batch(spark, small_dir, model_dir, tmp_path):
+    table = pq.read_table(os.path.join(small_dir, "word_images.parquet"))
+    incoming = tmp_path / "incoming"
+    incoming.mkdir()
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), str(incoming / "part-000.parquet"))
+    weights = RC.trained_weights(spark, small_dir, model_dir)
+    out = str(tmp_path / "job")
+    scans.start_recognition(scans.read_listing_stream(spark, str(incoming)), weights, "rnn", out).awaitTermination()
+    pq.write_table(table.slice(half), str(incoming / "part-001.parquet"))  # arrives while stopped
+    scans.start_recognition(scans.read_listing_stream(spark, str(incoming)), weights, "rnn", out).awaitTermination()
+    got = sorted(map(tuple, scans.results(spark, out).collect()), key=repr)
+    files = spark.read.parquet(os.path.join(small_dir, "word_images.parquet"))
+    want = sorted(map(tuple, scans.recognize_files(files, weights, "rnn").collect()), key=repr)
+    assert got == want
+    assert all((p is None) != (e is None) for _, _, p, e in got)

@@ -45,70 +45,94 @@ def training_counts(rows: DataFrame) -> DataFrame:
         F.count(F.when(F.col("reject_reason").isNull() & F.col("pixels").isNull(), 1)).alias("n_missing_image"))
 
 
-def train_rnn_recognizer(spark: SparkSession, tables_dir: str, out_dir: str | None = None, epochs: int = 30,
-                         batch: int = 256, rate: float = 1e-3) -> DataFrame:
-    """Train the recurrent recogniser; write weights, loss history and row counts; return validation predictions."""
-    out = out_dir or new_workspace(spark, "train_rnn_recognizer")
+def train_recognizer(spark: SparkSession, tables_dir: str, model: str, out_dir: str | None = None,
+                     epochs: int | None = None, batch: int | None = None, rate: float | None = None) -> DataFrame:
+    """Train ``model``; write weights, loss history and row counts; return validation predictions.
+
+    Epochs, batch size and Adam rate default to the model's own settings.
+    """
+    default_epochs, default_batch, default_rate = trainer.SETTINGS[model]
+    epochs, batch, rate = epochs or default_epochs, batch or default_batch, rate or default_rate
+    out = out_dir or new_workspace(spark, f"train_{model}_recognizer")
     rows = labelled_images(spark, tables_dir)
     training_counts(rows).coalesce(1).write.mode("errorifexists").parquet(f"{out}/counts")
     usable = rows.where(F.col("reject_reason").isNull() & F.col("pixels").isNotNull())
     train_rows = usable.where(F.col("split") == "train")
     valid_rows = usable.where(F.col("split") == "validation")
-    weights = trainer.train(spark, train_rows, valid_rows, out, MODEL, epochs=epochs, batch=batch, rate=rate)
-    probs = trainer.probabilities(valid_rows.select(*KEYS, "pixels"), weights, MODEL)
+    weights = trainer.train(spark, train_rows, valid_rows, out, model, epochs=epochs, batch=batch, rate=rate)
+    probs = trainer.probabilities(valid_rows.select(*KEYS, "pixels"), weights, model)
     decoded = ctc.greedy_decode(probs).select(*KEYS, F.col("text").alias("prediction"))
     labels = valid_rows.select(*KEYS, "identity")
     return decoded.join(labels, list(KEYS)).select("filename", "identity", "prediction")
 
 
+def train_rnn_recognizer(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         epochs: int | None = None) -> DataFrame:
+    """Train the recurrent-only recogniser (30 epochs, batch 256, rate 1e-3)."""
+    return train_recognizer(spark, tables_dir, "rnn", out_dir, epochs)
+
+
+def train_cnn_recognizer(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         epochs: int | None = None) -> DataFrame:
+    """Train the convolution-only recogniser (60 epochs, batch 128, rate 1e-4)."""
+    return train_recognizer(spark, tables_dir, "cnn", out_dir, epochs)
+
+
+def train_crnn_recognizer(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                          epochs: int | None = None) -> DataFrame:
+    """Train the convolutional-recurrent recogniser (60 epochs, batch 128, rate 1e-4)."""
+    return train_recognizer(spark, tables_dir, "crnn", out_dir, epochs)
+
+
 def model_folder(spark: SparkSession, tables_dir: str, model: str = MODEL) -> str:
     """Where the model trained for ``tables_dir`` is kept, under the shared checkpoint folder."""
     digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/models/{model}/{digest}"
 
 
-def trained_weights(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> dict:
-    """Weights from ``model_dir``, or from the model trained for these tables (training it once)."""
-    folder = model_dir or model_folder(spark, tables_dir)
+def trained_weights(spark: SparkSession, tables_dir: str, model_dir: str | None = None, model: str = MODEL) -> dict:
+    """Weights from ``model_dir``, or from the ``model`` trained for these tables (training it once)."""
+    folder = model_dir or model_folder(spark, tables_dir, model)
     try:
         return trainer.read_weights(spark, f"{folder}/weights")
     except AnalysisException:
         if model_dir is not None:
             raise
-    train_rnn_recognizer(spark, tables_dir, folder).write.mode("errorifexists").parquet(f"{folder}/predictions")
+    train_recognizer(spark, tables_dir, model, folder).write.mode("errorifexists").parquet(f"{folder}/predictions")
     return trainer.read_weights(spark, f"{folder}/weights")
 
 
-def predict_posteriors(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+def predict_posteriors(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
+                       model: str = MODEL) -> DataFrame:
     """Per-frame class probabilities of every preprocessed image under the trained model."""
-    weights = trained_weights(spark, tables_dir, model_dir)
-    return trainer.probabilities(image_jobs.preprocessed_images(spark, tables_dir), weights, MODEL)
+    weights = trained_weights(spark, tables_dir, model_dir, model)
+    return trainer.probabilities(image_jobs.preprocessed_images(spark, tables_dir), weights, model)
 
 
 def score_image_table(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
-                      out_dir: str | None = None) -> DataFrame:
+                      out_dir: str | None = None, model: str = MODEL) -> DataFrame:
     """Recognise every decodable image; merge the model's column into the wide table; record failures.
 
     Writes ``scored`` (the returned rows), ``errors`` (undecodable files with the reason) and the
     merged ``recognized_names`` under the output folder.
     """
     out = out_dir or new_workspace(spark, "score_image_table")
-    weights = trained_weights(spark, tables_dir, model_dir)
+    weights = trained_weights(spark, tables_dir, model_dir, model)
     processed = I.preprocess(image_jobs._accepted_narrow(spark, tables_dir))
     processed.where(F.col("error").isNotNull()).select("path", "split", "filename", "error") \
         .write.mode("errorifexists").parquet(f"{out}/errors")
-    probs = trainer.probabilities(processed.where(F.col("error").isNull()), weights, MODEL)
+    probs = trainer.probabilities(processed.where(F.col("error").isNull()), weights, model)
     scored = ctc.greedy_decode(probs).select("filename", "model", F.col("text").alias("prediction"))
     scored.write.mode("errorifexists").parquet(f"{out}/scored")
     scored = spark.read.parquet(f"{out}/scored")
     wide = read_table(spark, tables_dir, "recognized_names").select(*WIDE_COLUMNS)
-    _merge_existing_only(wide, scored).write.mode("errorifexists").parquet(f"{out}/recognized_names")
+    _merge_existing_only(wide, scored, model).write.mode("errorifexists").parquet(f"{out}/recognized_names")
     return scored
 
 
-def _merge_existing_only(wide: DataFrame, scored: DataFrame) -> DataFrame:
+def _merge_existing_only(wide: DataFrame, scored: DataFrame, model: str = MODEL) -> DataFrame:
     """Replace the model's column for wide rows whose filename was scored; keep all else."""
-    col = f"{MODEL}_predicted"
+    col = f"{model}_predicted"
     new = scored.groupBy("filename").agg(F.min("prediction").alias("_new"))
     joined = wide.join(new, "filename", "left")
     return joined.select(*[F.coalesce(F.col("_new"), F.col(col)).alias(col) if c == col else F.col(c)
@@ -116,10 +140,10 @@ def _merge_existing_only(wide: DataFrame, scored: DataFrame) -> DataFrame:
 
 
 def recognize_folder_stream(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
-                            folder: str | None = None) -> DataFrame:
+                            folder: str | None = None, model: str = MODEL) -> DataFrame:
     """Stream the scan listing through recognition until caught up; return every file's result."""
-    weights = trained_weights(spark, tables_dir, model_dir)
+    weights = trained_weights(spark, tables_dir, model_dir, model)
     out = folder or new_workspace(spark, "recognize_folder_stream")
     stream = scans.read_listing_stream(spark, tables_dir, "word_images.parquet")
-    scans.start_recognition(stream, weights, MODEL, out).awaitTermination()
+    scans.start_recognition(stream, weights, model, out).awaitTermination()
     return scans.results(spark, out)

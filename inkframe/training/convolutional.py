@@ -1,0 +1,245 @@
+"""The convolution-only and convolutional-recurrent recognisers in NumPy.
+
+Input: the preprocessed image, 256 rows (the time axis) by 64 columns, scaled
+to [0, 1]. Three blocks of 3x3 convolution ('same' padding), batch
+normalisation, ReLU and max-pooling (2x2, 2x2, 1x2; 32, 64, 128 filters;
+dropout 0.3 after blocks two and three) give 64 rows of 8 x 128 = 1,024
+values. The convolution-only model ends in dense 30 + softmax per row; the
+convolutional-recurrent model adds dense 64 + ReLU and two bidirectional LSTM
+layers of 256 before it. Weight names follow the layout table
+(``conv1/kernel``, ``bn1/moving_mean``, ``lstm1/forward_kernel``, ...).
+
+A 3x3 convolution is nine shifted matrix products, so forward and backward
+passes are plain ``matmul`` calls.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from inkframe.alphabet import N_CLASSES
+from inkframe.training import recurrent as R
+
+POOLS = ((2, 2), (2, 2), (1, 2))
+DROPOUT = (0.0, 0.3, 0.3)
+BN_EPS = 1e-3
+BN_MOMENTUM = 0.99
+
+
+class ConvNet:
+    """One of the two convolutional layouts; ``recurrent`` selects the convolutional-recurrent one."""
+
+    def __init__(self, recurrent: bool, height: int = 256, width: int = 64, filters=(32, 64, 128),
+                 dense: int = 64, hidden: int = 256, n_out: int = N_CLASSES):
+        self.recurrent, self.height, self.width = recurrent, height, width
+        self.filters, self.dense, self.hidden, self.n_out = tuple(filters), dense, hidden, n_out
+        rows, cols = height, width
+        for ph, pw in POOLS:
+            rows, cols = rows // ph, cols // pw
+        self.frames, self.frame_dim = rows, cols * self.filters[-1]
+
+    # layout ------------------------------------------------------------------------------
+    def layer_shapes(self) -> dict:
+        shapes, cin = {}, 1
+        for k, cout in enumerate(self.filters, start=1):
+            shapes[f"conv{k}/kernel"] = (3, 3, cin, cout)
+            shapes[f"conv{k}/bias"] = (cout,)
+            for n in ("gamma", "beta", "moving_mean", "moving_variance"):
+                shapes[f"bn{k}/{n}"] = (cout,)
+            cin = cout
+        if not self.recurrent:
+            shapes["dense1/kernel"] = (self.frame_dim, self.n_out)
+            shapes["dense1/bias"] = (self.n_out,)
+            return shapes
+        shapes["dense1/kernel"] = (self.frame_dim, self.dense)
+        shapes["dense1/bias"] = (self.dense,)
+        d = self.dense
+        for k in (1, 2):
+            for side in ("forward", "backward"):
+                shapes[f"lstm{k}/{side}_kernel"] = (d, 4 * self.hidden)
+                shapes[f"lstm{k}/{side}_recurrent_kernel"] = (self.hidden, 4 * self.hidden)
+                shapes[f"lstm{k}/{side}_bias"] = (4 * self.hidden,)
+            d = 2 * self.hidden
+        shapes["dense2/kernel"] = (d, self.n_out)
+        shapes["dense2/bias"] = (self.n_out,)
+        return shapes
+
+    def init_weights(self, seed: int) -> dict[str, np.ndarray]:
+        rng = np.random.default_rng(seed)
+        out = {}
+        for name, shape in self.layer_shapes().items():
+            leaf = name.split("/")[1]
+            if leaf in ("gamma", "moving_variance"):
+                out[name] = np.ones(shape, dtype=np.float32)
+            elif leaf.endswith("bias") or leaf in ("beta", "moving_mean"):
+                b = np.zeros(shape, dtype=np.float32)
+                if name.startswith("lstm"):
+                    b[self.hidden:2 * self.hidden] = 1.0
+                out[name] = b
+            elif leaf.endswith("recurrent_kernel"):
+                h = shape[0]
+                out[name] = np.concatenate([np.linalg.qr(rng.normal(size=(h, h)))[0] for _ in range(4)],
+                                           axis=1).astype(np.float32)
+            else:
+                fan_in = int(np.prod(shape[:-1]))
+                fan_out = shape[-1] * (9 if len(shape) == 4 else 1)
+                limit = np.sqrt(6.0 / (fan_in + fan_out))
+                out[name] = rng.uniform(-limit, limit, size=shape).astype(np.float32)
+        return out
+
+    def inputs(self, pixels: np.ndarray) -> np.ndarray:
+        """``(n, height * width)`` bytes to ``(n, height, width, 1)`` values in [0, 1]."""
+        return (pixels.reshape(-1, self.height, self.width, 1) / np.float32(255.0)).astype(np.float32)
+
+    # passes ------------------------------------------------------------------------------
+    def forward(self, w: dict, x: np.ndarray, train: bool = False, rng=None, keep: bool = False):
+        caches = []
+        h = x
+        for k in range(1, len(self.filters) + 1):
+            xp = np.pad(h, ((0, 0), (1, 1), (1, 1), (0, 0)))
+            z = _conv(xp, w[f"conv{k}/kernel"]) + w[f"conv{k}/bias"]
+            if train:
+                mean, var = z.mean(axis=(0, 1, 2)), z.var(axis=(0, 1, 2))
+                w[f"bn{k}/moving_mean"] = (BN_MOMENTUM * w[f"bn{k}/moving_mean"]
+                                           + (1 - BN_MOMENTUM) * mean).astype(np.float32)
+                w[f"bn{k}/moving_variance"] = (BN_MOMENTUM * w[f"bn{k}/moving_variance"]
+                                               + (1 - BN_MOMENTUM) * var).astype(np.float32)
+            else:
+                mean, var = w[f"bn{k}/moving_mean"], w[f"bn{k}/moving_variance"]
+            inv = 1.0 / np.sqrt(var + BN_EPS)
+            zhat = (z - mean) * inv
+            a = np.maximum(zhat * w[f"bn{k}/gamma"] + w[f"bn{k}/beta"], 0)
+            ph, pw = POOLS[k - 1]
+            n, hh, ww, c = a.shape
+            pooled = a.reshape(n, hh // ph, ph, ww // pw, pw, c).max(axis=(2, 4))
+            mask = None
+            if train and DROPOUT[k - 1] > 0:
+                keep_p = 1 - DROPOUT[k - 1]
+                mask = (rng.random(pooled.shape) < keep_p).astype(np.float32) / keep_p
+                pooled = pooled * mask
+            caches.append((xp, zhat, inv, a, mask))
+            h = pooled
+        seq = h.reshape(h.shape[0], self.frames, self.frame_dim)
+        head_cache = None
+        if self.recurrent:
+            d1 = seq @ w["dense1/kernel"] + w["dense1/bias"]
+            r = np.maximum(d1, 0)
+            lstm_caches = []
+            for k in (1, 2):
+                x_in = r
+                r, cache = _bilstm_forward(x_in, w, k)
+                lstm_caches.append((x_in, cache))
+            logits = r @ w["dense2/kernel"] + w["dense2/bias"]
+            head_cache = (seq, d1, lstm_caches, r)
+        else:
+            logits = seq @ w["dense1/kernel"] + w["dense1/bias"]
+            head_cache = (seq,)
+        logits = logits - logits.max(axis=2, keepdims=True)
+        probs = np.exp(logits)
+        probs /= probs.sum(axis=2, keepdims=True)
+        if keep:
+            return probs, (caches, head_cache, h.shape)
+        return probs
+
+    def backward(self, w: dict, saved, dlogits: np.ndarray) -> dict[str, np.ndarray]:
+        caches, head_cache, pooled_shape = saved
+        g = {}
+        if self.recurrent:
+            seq, d1, lstm_caches, top = head_cache
+            g["dense2/kernel"] = _flat(top).T @ _flat(dlogits)
+            g["dense2/bias"] = dlogits.sum(axis=(0, 1))
+            dr = dlogits @ w["dense2/kernel"].T
+            for k in (2, 1):
+                x_in, cache = lstm_caches[k - 1]
+                dr = _bilstm_backward(dr, x_in, w, k, cache, g)
+            dd1 = dr * (d1 > 0)
+            g["dense1/kernel"] = _flat(seq).T @ _flat(dd1)
+            g["dense1/bias"] = dd1.sum(axis=(0, 1))
+            dseq = dd1 @ w["dense1/kernel"].T
+        else:
+            (seq,) = head_cache
+            g["dense1/kernel"] = _flat(seq).T @ _flat(dlogits)
+            g["dense1/bias"] = dlogits.sum(axis=(0, 1))
+            dseq = dlogits @ w["dense1/kernel"].T
+        dh = dseq.reshape(pooled_shape)
+        for k in range(len(self.filters), 0, -1):
+            xp, zhat, inv, a, mask = caches[k - 1]
+            if mask is not None:
+                dh = dh * mask
+            ph, pw = POOLS[k - 1]
+            n, hh, ww, c = a.shape
+            win = a.reshape(n, hh // ph, ph, ww // pw, pw, c)
+            top = win.max(axis=(2, 4), keepdims=True)
+            hit = (win == top)
+            # Each window passes its gradient to its first maximum only.
+            first = hit & (np.cumsum(np.cumsum(hit, axis=2), axis=4) == 1)
+            da = (first * dh[:, :, None, :, None, :]).reshape(a.shape)
+            da = da * (a > 0)
+            g[f"bn{k}/gamma"] = (da * zhat).sum(axis=(0, 1, 2))
+            g[f"bn{k}/beta"] = da.sum(axis=(0, 1, 2))
+            dzhat = da * w[f"bn{k}/gamma"]
+            m = dzhat.shape[0] * dzhat.shape[1] * dzhat.shape[2]
+            dz = inv / m * (m * dzhat - dzhat.sum(axis=(0, 1, 2)) - zhat * (dzhat * zhat).sum(axis=(0, 1, 2)))
+            g[f"conv{k}/bias"] = dz.sum(axis=(0, 1, 2))
+            g[f"conv{k}/kernel"], dxp = _conv_backward(xp, w[f"conv{k}/kernel"], dz)
+            dh = dxp[:, 1:-1, 1:-1, :]
+        return g
+
+    def train_batch(self, w, m, v, step, rate, pixels, labels, rng) -> float:
+        probs, saved = self.forward(w, self.inputs(pixels), train=True, rng=rng, keep=True)
+        loss, dlogits = R.ctc_loss_and_grad(probs, labels)
+        grads = self.backward(w, saved, (dlogits / len(labels)).astype(np.float32))
+        R.adam_step(w, grads, m, v, step, rate)
+        return float(loss.sum())
+
+    def predict(self, w, pixels) -> np.ndarray:
+        return self.forward(w, self.inputs(pixels))
+
+
+def _flat(x):
+    return x.reshape(-1, x.shape[-1])
+
+
+def _conv(xp, kernel):
+    n, hp, wp, _ = xp.shape
+    h, w = hp - 2, wp - 2
+    out = np.zeros((n, h, w, kernel.shape[3]), dtype=np.result_type(xp, kernel))
+    for dy in range(3):
+        for dx in range(3):
+            out += xp[:, dy:dy + h, dx:dx + w, :] @ kernel[dy, dx]
+    return out
+
+
+def _conv_backward(xp, kernel, dz):
+    n, hp, wp, cin = xp.shape
+    h, w = hp - 2, wp - 2
+    dk = np.zeros_like(kernel)
+    dxp = np.zeros_like(xp)
+    dz_flat = _flat(dz)
+    for dy in range(3):
+        for dx in range(3):
+            dk[dy, dx] = _flat(xp[:, dy:dy + h, dx:dx + w, :]).T @ dz_flat
+            dxp[:, dy:dy + h, dx:dx + w, :] += dz @ kernel[dy, dx].T
+    return dk, dxp
+
+
+def _bilstm_forward(x, w, k):
+    fwd, fcache = R._lstm_forward(x, w[f"lstm{k}/forward_kernel"], w[f"lstm{k}/forward_recurrent_kernel"],
+                                  w[f"lstm{k}/forward_bias"])
+    bwd, bcache = R._lstm_forward(x[:, ::-1], w[f"lstm{k}/backward_kernel"],
+                                  w[f"lstm{k}/backward_recurrent_kernel"], w[f"lstm{k}/backward_bias"])
+    return np.concatenate([fwd, bwd[:, ::-1]], axis=2), (fcache, bcache)
+
+
+def _bilstm_backward(dout, x, w, k, cache, g):
+    fcache, bcache = cache
+    hdim = dout.shape[2] // 2
+    dxf, dwx, dwh, db = R._lstm_backward(dout[:, :, :hdim], x, w[f"lstm{k}/forward_kernel"],
+                                         w[f"lstm{k}/forward_recurrent_kernel"], fcache)
+    g[f"lstm{k}/forward_kernel"], g[f"lstm{k}/forward_recurrent_kernel"], g[f"lstm{k}/forward_bias"] = dwx, dwh, db
+    dxb, dwx, dwh, db = R._lstm_backward(np.ascontiguousarray(dout[:, ::-1, hdim:]), x[:, ::-1],
+                                         w[f"lstm{k}/backward_kernel"], w[f"lstm{k}/backward_recurrent_kernel"],
+                                         bcache)
+    g[f"lstm{k}/backward_kernel"], g[f"lstm{k}/backward_recurrent_kernel"], g[f"lstm{k}/backward_bias"] = \
+        dwx, dwh, db
+    return dxf + dxb[:, ::-1]

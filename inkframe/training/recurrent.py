@@ -213,3 +213,25 @@ def train_batch(weights: dict, m: dict, v: dict, step: int, rate: float, frames:
     grads = backward(weights, saved, (dlogits / len(labels)).astype(np.float32))
     adam_step(weights, grads, m, v, step, rate)
     return float(loss.sum())
+
+
+class RecurrentNet:
+    """The recurrent-only layout behind the common network interface of the trainer."""
+
+    recurrent = True
+
+    def layer_shapes(self) -> dict:
+        return layer_shapes()
+
+    def init_weights(self, seed: int) -> dict[str, np.ndarray]:
+        return init_weights(seed)
+
+    def inputs(self, pixels: np.ndarray) -> np.ndarray:
+        """``(n, 16384)`` bytes to 64 frames of 256 values in [0, 1]: frame f is bytes 256f..256f+255."""
+        return (pixels.reshape(-1, 64, 256) / np.float32(255.0)).astype(np.float32)
+
+    def train_batch(self, w, m, v, step, rate, pixels, labels, rng) -> float:
+        return train_batch(w, m, v, step, rate, self.inputs(pixels), labels)
+
+    def predict(self, w, pixels) -> np.ndarray:
+        return forward(w, self.inputs(pixels))

@@ -31,6 +31,19 @@ from pyspark.sql.types import BinaryType
 
 from inkframe.session import materialize
 from inkframe.training import recurrent as R
+from inkframe.training.convolutional import ConvNet
+
+# Training settings of each model: epochs, batch size, Adam rate.
+SETTINGS = {"rnn": (30, 256, 1e-3), "cnn": (60, 128, 1e-4), "crnn": (60, 128, 1e-4)}
+
+
+def network(model: str):
+    """The network of a model name: ``rnn``, ``cnn`` or ``crnn``."""
+    if model == "rnn":
+        return R.RecurrentNet()
+    if model in ("cnn", "crnn"):
+        return ConvNet(recurrent=model == "crnn")
+    raise ValueError(f"unknown model {model!r}")
 
 CHUNK = 4096
 STATE_SCHEMA = "kind string, name string, chunk int, n long, values binary, loss double, steps int"
@@ -48,32 +61,32 @@ def unpack(data: bytes) -> dict[str, np.ndarray]:
         return {k.replace("|", "/"): z[k] for k in z.files}
 
 
-def frames_of(pixels: pd.Series) -> np.ndarray:
-    """Model inputs (256 rows of 64 bytes each) as ``(n, 64, 256)`` frames scaled to [0, 1]."""
-    flat = np.frombuffer(b"".join(pixels), dtype=np.uint8).reshape(len(pixels), 64, 256)
-    return flat.astype(np.float32) / np.float32(255.0)
+def pixels_of(pixels: pd.Series) -> np.ndarray:
+    """Model inputs (256 rows of 64 bytes each) as an ``(n, 16384)`` byte array."""
+    return np.frombuffer(b"".join(pixels), dtype=np.uint8).reshape(len(pixels), -1)
 
 
 def labels_of(ids: pd.Series) -> list[np.ndarray]:
     return [np.asarray([c for c in row if c >= 0], dtype=np.int64) for row in ids]
 
 
-def _epoch_fn(state_bc, epoch: int, batch: int, rate: float):
+def _epoch_fn(state_bc, model: str, epoch: int, batch: int, rate: float):
     def run(key, pdf):
+        net = network(model)
         state = unpack(state_bc.value)
         step0 = int(state.pop("__step__")[0])
         weights = {k[2:]: v for k, v in state.items() if k.startswith("w:")}
         m = {k[2:]: v for k, v in state.items() if k.startswith("m:")}
         v = {k[2:]: v for k, v in state.items() if k.startswith("v:")}
         shard = int(key[0])
-        order = np.random.default_rng([epoch, shard]).permutation(len(pdf))
-        pdf = pdf.iloc[order]
+        rng = np.random.default_rng([epoch, shard])
+        pdf = pdf.iloc[rng.permutation(len(pdf))]
         total, steps = 0.0, 0
         for start in range(0, len(pdf), batch):
             part = pdf.iloc[start:start + batch]
             steps += 1
-            total += R.train_batch(weights, m, v, step0 + steps, rate, frames_of(part["pixels"]),
-                                   labels_of(part["label_ids"]))
+            total += net.train_batch(weights, m, v, step0 + steps, rate, pixels_of(part["pixels"]),
+                                     labels_of(part["label_ids"]), rng)
         rows = []
         for kind, arrays in (("w", weights), ("m", m), ("v", v)):
             for name, arr in arrays.items():
@@ -93,13 +106,14 @@ def weighted_mean_bytes(values: pd.Series, n: pd.Series) -> bytes:
     return (w @ stack / w.sum()).astype(np.float32).tobytes()
 
 
-def _val_loss_fn(weights_bc):
+def _val_loss_fn(weights_bc, model: str):
     def run(batches):
+        net = network(model)
         weights = unpack(weights_bc.value)
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            probs = R.forward(weights, frames_of(pdf["pixels"]))
+            probs = net.predict(weights, pixels_of(pdf["pixels"]))
             loss, _ = R.ctc_loss_and_grad(probs, labels_of(pdf["label_ids"]))
             yield pd.DataFrame({"loss": loss})
     return run
@@ -112,11 +126,12 @@ def probabilities(images: DataFrame, weights: dict[str, np.ndarray], model: str,
     weights_bc = spark.sparkContext.broadcast(pack(weights))
 
     def run(batches):
+        net = network(model)
         w = unpack(weights_bc.value)
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            probs = R.forward(w, frames_of(pdf["pixels"]))
+            probs = net.predict(w, pixels_of(pdf["pixels"]))
             out = pdf[list(keys)].copy()
             out["model"] = model
             out["probs"] = [[list(frame) for frame in img] for img in probs.astype(np.float32)]
@@ -135,7 +150,8 @@ def train(spark: SparkSession, train_rows: DataFrame, valid_rows: DataFrame, out
     sharded = materialize(train_rows.select(
         F.pmod(F.xxhash64(*train_rows.columns), F.lit(shards)).alias("shard"), "pixels", "label_ids"))
     valid = materialize(valid_rows.select("pixels", "label_ids"))
-    weights = R.init_weights(seed)
+    net = network(model)
+    weights = net.init_weights(seed)
     m = {k: np.zeros_like(x) for k, x in weights.items()}
     v = {k: np.zeros_like(x) for k, x in weights.items()}
     step, history = 0, []
@@ -143,7 +159,7 @@ def train(spark: SparkSession, train_rows: DataFrame, valid_rows: DataFrame, out
         state = {f"w:{k}": x for k, x in weights.items()} | {f"m:{k}": x for k, x in m.items()} | \
                 {f"v:{k}": x for k, x in v.items()} | {"__step__": np.array([step])}
         state_bc = spark.sparkContext.broadcast(pack(state))
-        parts = sharded.groupBy("shard").applyInPandas(_epoch_fn(state_bc, epoch, batch, rate), STATE_SCHEMA)
+        parts = sharded.groupBy("shard").applyInPandas(_epoch_fn(state_bc, model, epoch, batch, rate), STATE_SCHEMA)
         parts = materialize(parts)
         merged = (parts.where(F.col("kind") != "loss").groupBy("kind", "name", "chunk")
                   .agg(weighted_mean_bytes("values", "n").alias("values")))
@@ -152,7 +168,7 @@ def train(spark: SparkSession, train_rows: DataFrame, valid_rows: DataFrame, out
         pieces: dict[tuple[str, str], list] = {}
         for r in merged.collect():
             pieces.setdefault((r["kind"], r["name"]), []).append((r["chunk"], r["values"]))
-        shapes = R.layer_shapes()
+        shapes = net.layer_shapes()
         for (kind, name), chunks in pieces.items():
             flat = np.frombuffer(b"".join(b for _, b in sorted(chunks)), dtype=np.float32)
             {"w": weights, "m": m, "v": v}[kind][name] = flat.reshape(shapes[name]).copy()
@@ -160,7 +176,7 @@ def train(spark: SparkSession, train_rows: DataFrame, valid_rows: DataFrame, out
         state_bc.unpersist()
         val_loss = None
         weights_bc = spark.sparkContext.broadcast(pack(weights))
-        val = valid.mapInPandas(_val_loss_fn(weights_bc), "loss double").agg(F.avg("loss")).first()[0]
+        val = valid.mapInPandas(_val_loss_fn(weights_bc, model), "loss double").agg(F.avg("loss")).first()[0]
         weights_bc.unpersist()
         val_loss = float(val) if val is not None else None
         history.append((model, epoch, float(losses["loss"]) / max(int(losses["n"]), 1), val_loss))

@@ -1,0 +1,43 @@
+"""The convolutional recognisers' NumPy passes: layout sizes and gradient checks at small sizes."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+
+from inkframe.training import recurrent as R
+from inkframe.training.convolutional import ConvNet
+
+
+@pytest.mark.parametrize("recurrent,total", [(False, 124_318), (True, 2_406_878)])
+def test_full_size_parameter_counts(recurrent, total):
+    assert sum(int(np.prod(s)) for s in ConvNet(recurrent).layer_shapes().values()) == total
+
+
+@pytest.mark.parametrize("recurrent", [False, True])
+def test_gradients_match_finite_differences(recurrent):
+    net = ConvNet(recurrent, height=16, width=8, filters=(2, 3, 4), dense=3, hidden=3)
+    w = {k: v.astype(np.float64) for k, v in net.init_weights(1).items()}
+    rng = np.random.default_rng(3)
+    x = rng.random((3, 16, 8, 1))
+    labels = [np.array([1, 1]), np.array([3]), np.array([], dtype=np.int64)]
+
+    def loss_of(weights):
+        probs = net.forward(dict(weights), x, train=True, rng=np.random.default_rng(7))
+        return float(R.ctc_loss_and_grad(probs, labels, first=0)[0].sum())
+
+    probs, saved = net.forward(dict(w), x, train=True, rng=np.random.default_rng(7), keep=True)
+    _, dlogits = R.ctc_loss_and_grad(probs, labels, first=0)
+    grads = net.backward(w, saved, dlogits)
+    for name, arr in w.items():
+        if name not in grads:
+            continue
+        flat = arr.reshape(-1)
+        for idx in rng.choice(flat.size, size=min(3, flat.size), replace=False):
+            old = flat[idx]
+            flat[idx] = old + 1e-6
+            up = loss_of(w)
+            flat[idx] = old - 1e-6
+            down = loss_of(w)
+            flat[idx] = old
+            assert np.isclose(grads[name].reshape(-1)[idx], (up - down) / 2e-6, rtol=2e-3, atol=1e-6), name

@@ -72,3 +72,11 @@ def test_folder_stream_equals_batch(spark, small_dir, model_dir, tmp_path):
     want = sorted(map(tuple, scans.recognize_files(files, weights, "rnn").collect()), key=repr)
     assert got == want
     assert all((p is None) != (e is None) for _, _, p, e in got)
+
+
+@pytest.mark.parametrize("model", ["cnn", "crnn"])
+def test_convolutional_training_runs(spark, small_dir, tmp_path, model):
+    preds = RC.train_recognizer(spark, small_dir, model, str(tmp_path / model), epochs=1).collect()
+    assert all(set(r["prediction"]) <= set(ALPHABET) for r in preds)
+    history = spark.read.parquet(str(tmp_path / model / "history")).collect()
+    assert len(history) == 1 and np.isfinite(history[0]["loss"])

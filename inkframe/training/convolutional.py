@@ -170,10 +170,9 @@ class ConvNet:
             n, hh, ww, c = a.shape
             win = a.reshape(n, hh // ph, ph, ww // pw, pw, c)
             top = win.max(axis=(2, 4), keepdims=True)
-            hit = (win == top)
-            # Each window passes its gradient to its first maximum only.
-            first = hit & (np.cumsum(np.cumsum(hit, axis=2), axis=4) == 1)
-            da = (first * dh[:, :, None, :, None, :]).reshape(a.shape)
+            # The gradient goes to the window's maximum. Ties can only be between zeros (the
+            # input is a ReLU output), and the ReLU mask below clears those positions.
+            da = ((win == top) * dh[:, :, None, :, None, :]).reshape(a.shape)
             da = da * (a > 0)
             g[f"bn{k}/gamma"] = (da * zhat).sum(axis=(0, 1, 2))
             g[f"bn{k}/beta"] = da.sum(axis=(0, 1, 2))
@@ -200,26 +199,25 @@ def _flat(x):
     return x.reshape(-1, x.shape[-1])
 
 
-def _conv(xp, kernel):
+def _columns(xp):
+    """The nine shifted views side by side: ``(n, h, w, 9 * cin)``, offsets in (dy, dx) order."""
     n, hp, wp, _ = xp.shape
     h, w = hp - 2, wp - 2
-    out = np.zeros((n, h, w, kernel.shape[3]), dtype=np.result_type(xp, kernel))
-    for dy in range(3):
-        for dx in range(3):
-            out += xp[:, dy:dy + h, dx:dx + w, :] @ kernel[dy, dx]
-    return out
+    return np.concatenate([xp[:, dy:dy + h, dx:dx + w, :] for dy in range(3) for dx in range(3)], axis=3)
+
+
+def _conv(xp, kernel):
+    return _columns(xp) @ kernel.reshape(-1, kernel.shape[3])
 
 
 def _conv_backward(xp, kernel, dz):
     n, hp, wp, cin = xp.shape
     h, w = hp - 2, wp - 2
-    dk = np.zeros_like(kernel)
+    dk = (_flat(_columns(xp)).T @ _flat(dz)).reshape(kernel.shape)
+    dcols = dz @ kernel.reshape(-1, kernel.shape[3]).T
     dxp = np.zeros_like(xp)
-    dz_flat = _flat(dz)
-    for dy in range(3):
-        for dx in range(3):
-            dk[dy, dx] = _flat(xp[:, dy:dy + h, dx:dx + w, :]).T @ dz_flat
-            dxp[:, dy:dy + h, dx:dx + w, :] += dz @ kernel[dy, dx].T
+    for i, (dy, dx) in enumerate((dy, dx) for dy in range(3) for dx in range(3)):
+        dxp[:, dy:dy + h, dx:dx + w, :] += dcols[..., i * cin:(i + 1) * cin]
     return dk, dxp
 
 

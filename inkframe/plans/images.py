@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from inkframe.functions.binning import equal_width_histogram
 from inkframe.operators import images as I
 from inkframe.plans import manifest
-from inkframe.session import materialize, new_workspace, read_table
+from inkframe.session import materialize, new_workspace, read_table, spread
 
 KEYS = ("split", "filename")
 
@@ -31,8 +31,9 @@ def list_image_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _accepted_narrow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted files with their bytes; the name test runs in the scan's own stage."""
-    listed = I.list_files(_files(spark, tables_dir, with_content=True).withColumnRenamed("content", "_c"))
-    return listed.where("accepted").select("path", "split", "filename", F.col("_c").alias("content"))
+    files = _files(spark, tables_dir, with_content=True)
+    listed = I.list_files(files.withColumnRenamed("content", "_c"))
+    return spread(listed.where("accepted").select("path", "split", "filename", F.col("_c").alias("content")), files)
 
 
 def decoded_images(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from inkframe.operators.predictions import (
     scored_rows,
     unpivot_models,
 )
-from inkframe.session import new_workspace, read_table
+from inkframe.session import new_workspace, read_table, spread
 
 TABLE = "recognized_names"
 
@@ -34,6 +34,11 @@ def _scored(spark: SparkSession, tables_dir: str, with_row_no: bool = False) ->
     return scored_rows(_wide(spark, tables_dir), MODELS, with_row_no=with_row_no)
 
 
+def _scored_spread(spark: SparkSession, tables_dir: str, with_row_no: bool = False) -> DataFrame:
+    """Scored rows spread over the cluster for the Python similarity stage."""
+    return spread(_scored(spark, tables_dir, with_row_no), _wide(spark, tables_dir))
+
+
 def _confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = explode_pairs(_scored(spark, tables_dir), keep=("model",))
     return metrics.confusion_counts(pairs)
@@ -124,21 +129,21 @@ def f1_by_letter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def similarity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metrics.similarity_scores(_scored(spark, tables_dir, with_row_no=True))
+    return metrics.similarity_scores(_scored_spread(spark, tables_dir, with_row_no=True))
 
 
 def similarity_histogram(spark: SparkSession, tables_dir: str, bins: int = 50) -> DataFrame:
-    scores = metrics.similarity_scores(_scored(spark, tables_dir), keep=("model",))
+    scores = metrics.similarity_scores(_scored_spread(spark, tables_dir), keep=("model",))
     return metrics.similarity_histogram(scores, bins)
 
 
 def similarity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scores = metrics.similarity_scores(_scored(spark, tables_dir), keep=("model",))
+    scores = metrics.similarity_scores(_scored_spread(spark, tables_dir), keep=("model",))
     return metrics.similarity_quantiles(scores)
 
 
 def worst_predictions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    scored = _scored(spark, tables_dir)
+    scored = _scored_spread(spark, tables_dir)
     scores = metrics.similarity_scores(scored, keep=("model", "filename", "identity", "prediction"))
     return metrics.worst_predictions(scores, k)
 

@@ -71,3 +71,17 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame, scan: DataFrame) -> DataFrame:
+    """Spread ``df`` over the cluster before a Python stage when its source scan has too few splits.
+
+    ``scan`` is the plain table scan ``df`` derives from; its split count comes
+    from file metadata without running a job. A large table already arrives in
+    many splits and ``df`` is returned unchanged (no shuffle); a small one read
+    as a single split would otherwise run the whole Python stage in one task.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

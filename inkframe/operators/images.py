@@ -211,19 +211,3 @@ def stage_pixel_counts(listed: DataFrame, content: str = "content") -> DataFrame
     per = t.select(stages.alias("s")).where(F.col("s.c").isNotNull())
     tallies = per.select("s.stage", F.posexplode("s.c").alias("value", "n"))
     return tallies.where(F.col("n") > 0).groupBy("stage", "value").agg(F.sum("n").alias("n"))
-
-
-@pandas_udf(ArrayType(LongType()))
-def _pixel_counts(px: pd.Series) -> pd.Series:
-    return pd.Series([np.bincount(np.frombuffer(p, dtype=np.uint8), minlength=256).astype(np.int64)
-                      for p in px])
-
-
-def pixel_counts(images: DataFrame) -> DataFrame:
-    """``value, n``: how many pixels hold each gray level, over all images.
-
-    Each image tallies its own 256 levels; Spark sums the tallies with a partial
-    aggregation, so only 256 rows per task reach the shuffle.
-    """
-    tallies = images.select(F.posexplode(_pixel_counts(F.col("pixels"))).alias("value", "n"))
-    return tallies.where(F.col("n") > 0).groupBy("value").agg(F.sum("n").alias("n"))

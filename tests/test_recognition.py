@@ -80,3 +80,23 @@ def test_convolutional_training_runs(spark, small_dir, tmp_path, model):
     assert all(set(r["prediction"]) <= set(ALPHABET) for r in preds)
     history = spark.read.parquet(str(tmp_path / model / "history")).collect()
     assert len(history) == 1 and np.isfinite(history[0]["loss"])
+
+
+def test_scan_folder_stream(spark, small_dir, model_dir, tmp_path):
+    from inkframe.imaging.png import encode_gray
+
+    folder = tmp_path / "scans" / "test"
+    folder.mkdir(parents=True)
+    img = np.zeros((40, 150), dtype=np.uint8) + 230
+    img[10:30, 20:60] = 20
+    (folder / "TEST_1.png").write_bytes(encode_gray(img))
+    (folder / "TEST_2.jpg").write_bytes(encode_gray(img)[:40])  # a truncated scan, made up for the test
+    (folder / "notes.jpeg").write_bytes(encode_gray(img))  # not a name the recogniser picks up
+    weights = RC.trained_weights(spark, small_dir, model_dir)
+    out = str(tmp_path / "job")
+    scans.start_recognition(scans.read_scan_folder_stream(spark, str(tmp_path / "scans")), weights, "rnn",
+                            out).awaitTermination()
+    got = {r["filename"]: r for r in scans.results(spark, out).collect()}
+    assert set(got) == {"TEST_1.png", "TEST_2.jpg"}
+    assert got["TEST_1.png"]["error"] is None and set(got["TEST_1.png"]["prediction"]) <= set(ALPHABET)
+    assert got["TEST_2.jpg"]["prediction"] is None and got["TEST_2.jpg"]["error"]

@@ -148,3 +148,30 @@ def attach_images(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     imgs = preprocessed_images(spark, tables_dir).select(*KEYS, "pixels")
     rows.join(imgs.select(*KEYS), list(KEYS), "left_anti").write.mode("errorifexists").parquet(f"{out}/no_image")
     return rows.join(imgs, list(KEYS)).select("split", "filename", "identity", "row_idx", "pixels")
+
+
+def orphan_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted scan files that no manifest row names (any split), such as stray copies."""
+    files = I.list_files(_files(spark, tables_dir)).where("accepted")
+    names = read_table(spark, tables_dir, "name_labels").select("split", "filename").distinct()
+    return files.join(names, list(KEYS), "left_anti").select("path", "split", "filename", "size_bytes")
+
+
+def duplicate_scans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files whose bytes are identical to another file's: ``path, group_size, first_path`` per copy.
+
+    Files are grouped by a 64-bit hash of their bytes and their length, so only
+    the small keys travel in the shuffle; a group is reported only when every
+    member's bytes really are equal to its first member's.
+    """
+    files = _files(spark, tables_dir, with_content=True).where(F.col("length") > 0)
+    keyed = files.select("path", "length", F.xxhash64("content").alias("digest"), "content")
+    groups = (keyed.groupBy("digest", "length")
+              .agg(F.count("*").alias("group_size"), F.min("path").alias("first_path"))
+              .where(F.col("group_size") > 1))
+    # Only members of a group (few, so the group table is broadcast when small) carry bytes onward.
+    members = keyed.join(groups, ["digest", "length"])
+    firsts = members.where(F.col("path") == F.col("first_path")).select(
+        "first_path", F.col("content").alias("first_content"))
+    checked = members.join(firsts, "first_path").where(F.col("content") == F.col("first_content"))
+    return checked.select("path", "group_size", "first_path")

@@ -224,3 +224,19 @@ def test_rotate_four_times_is_identity():
         out = K.rotate_clockwise(out)
     assert np.array_equal(out, img)
     assert K.rotate_clockwise(np.array([[1, 2, 3], [4, 5, 6]])).tolist() == [[4, 1], [5, 2], [6, 3]]
+
+
+@pytest.mark.parametrize("which", ["small_dir", "mid_dir"])
+def test_orphans_and_duplicates_match_brute_force(spark, request, which):
+    tables = request.getfixturevalue(which)
+    files = spark.read.parquet(f"{tables}/word_images.parquet").collect()
+    names = {(r["split"], r["filename"]) for r in spark.read.parquet(f"{tables}/name_labels.parquet").collect()}
+    listed = {r["path"]: r for r in Q.list_image_files(spark, tables).collect()}
+    want_orphans = {p for p, r in listed.items() if r["accepted"] and (r["split"], r["filename"]) not in names}
+    assert {r["path"] for r in Q.orphan_images(spark, tables).collect()} == want_orphans
+    by_bytes = {}
+    for r in files:
+        if r["length"] > 0:
+            by_bytes.setdefault(bytes(r["content"]), []).append(r["path"])
+    want = {(p, len(g), min(g)) for g in by_bytes.values() if len(g) > 1 for p in g}
+    assert set(map(tuple, Q.duplicate_scans(spark, tables).collect())) == want

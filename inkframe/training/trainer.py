@@ -12,7 +12,8 @@ a shard's batch order is seeded by epoch and shard, so a retried task repeats
 its work exactly.
 
 The training table (model inputs and padded targets) is checkpointed once and
-read every epoch. Losses per epoch and the final weights, with a
+read every epoch; the shard outputs are averaged and their losses summed in a
+single aggregation, so each epoch runs the shards once. Losses per epoch and the final weights, with a
 configuration row, are written as tables.
 """
 
@@ -27,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, DoubleType
 
 from inkframe.session import materialize
 from inkframe.training import recurrent as R
@@ -101,11 +102,23 @@ def _epoch_fn(state_bc, model: str, epoch: int, batch: int, rate: float):
 @pandas_udf(BinaryType())
 def weighted_mean_bytes(values: pd.Series, n: pd.Series) -> bytes:
     """Element-wise mean of float32 chunks weighted by ``n`` (shard row counts)."""
+    if len(values.iloc[0]) == 0:
+        return b""
     stack = np.stack([np.frombuffer(b, dtype=np.float32) for b in values]).astype(np.float64)
     w = n.to_numpy(dtype=np.float64)
     return (w @ stack / w.sum()).astype(np.float32).tobytes()
 
 
+@pandas_udf(DoubleType())
+def _total(values: pd.Series) -> float:
+    return float(values.fillna(0).sum())
+
+
+@pandas_udf(DoubleType())
+def _largest(values: pd.Series) -> float:
+    return float(values.fillna(0).max())
+
+
 def _val_loss_fn(weights_bc, model: str):
     def run(batches):
         net = network(model)
@@ -146,6 +159,8 @@ def train(spark: SparkSession, train_rows: DataFrame, valid_rows: DataFrame, out
           rows_per_shard: int = 4096) -> dict[str, np.ndarray]:
     """Train on ``train_rows`` (``pixels, label_ids``); write ``weights`` and ``history`` under ``out_dir``."""
     n_train = train_rows.count()
+    if n_train == 0:
+        raise ValueError("no usable training rows: every row lacks an image or an accepted target")
     shards = max(1, math.ceil(n_train / rows_per_shard))
     sharded = materialize(train_rows.select(
         F.pmod(F.xxhash64(*train_rows.columns), F.lit(shards)).alias("shard"), "pixels", "label_ids"))
@@ -160,13 +175,13 @@ def train(spark: SparkSession, train_rows: DataFrame, valid_rows: DataFrame, out
                 {f"v:{k}": x for k, x in v.items()} | {"__step__": np.array([step])}
         state_bc = spark.sparkContext.broadcast(pack(state))
         parts = sharded.groupBy("shard").applyInPandas(_epoch_fn(state_bc, model, epoch, batch, rate), STATE_SCHEMA)
-        parts = materialize(parts)
-        merged = (parts.where(F.col("kind") != "loss").groupBy("kind", "name", "chunk")
-                  .agg(weighted_mean_bytes("values", "n").alias("values")))
-        losses = parts.where(F.col("kind") == "loss").agg(
-            F.sum("loss").alias("loss"), F.sum("n").alias("n"), F.max("steps").alias("steps")).first()
+        # One pass: tensor chunks are averaged and the loss row summed in the same aggregation.
+        merged = parts.groupBy("kind", "name", "chunk").agg(
+            weighted_mean_bytes("values", "n").alias("values"), _total("loss").alias("loss"),
+            _total("n").alias("n"), _largest("steps").alias("steps")).collect()
+        losses = next(r for r in merged if r["kind"] == "loss")
         pieces: dict[tuple[str, str], list] = {}
-        for r in merged.collect():
+        for r in (r for r in merged if r["kind"] != "loss"):
             pieces.setdefault((r["kind"], r["name"]), []).append((r["chunk"], r["values"]))
         shapes = net.layer_shapes()
         for (kind, name), chunks in pieces.items():
@@ -174,7 +189,6 @@ def train(spark: SparkSession, train_rows: DataFrame, valid_rows: DataFrame, out
             {"w": weights, "m": m, "v": v}[kind][name] = flat.reshape(shapes[name]).copy()
         step += int(losses["steps"] or 0)
         state_bc.unpersist()
-        val_loss = None
         weights_bc = spark.sparkContext.broadcast(pack(weights))
         val = valid.mapInPandas(_val_loss_fn(weights_bc, model), "loss double").agg(F.avg("loss")).first()[0]
         weights_bc.unpersist()

@@ -100,3 +100,15 @@ def test_scan_folder_stream(spark, small_dir, model_dir, tmp_path):
     assert set(got) == {"TEST_1.png", "TEST_2.jpg"}
     assert got["TEST_1.png"]["error"] is None and set(got["TEST_1.png"]["prediction"]) <= set(ALPHABET)
     assert got["TEST_2.jpg"]["prediction"] is None and got["TEST_2.jpg"]["error"]
+
+
+def test_training_averages_several_shards(spark, small_dir, tmp_path):
+    from inkframe.training import trainer
+
+    rows = RC.labelled_images(spark, small_dir).where("reject_reason IS NULL AND pixels IS NOT NULL")
+    train_rows = rows.where("split = 'train'")
+    weights = trainer.train(spark, train_rows, rows.where("split = 'validation'"), str(tmp_path / "m"), "rnn",
+                            epochs=2, batch=4, rows_per_shard=3)
+    assert all(np.isfinite(w).all() for w in weights.values())
+    config = spark.read.parquet(str(tmp_path / "m" / "weights")).where("name = 'config'").first()["config"]
+    assert '"shards": ' in config and '"shards": 1,' not in config

@@ -6,7 +6,8 @@ events never has to fit in one task:
 
 - ``ledger``: every distinct event seen so far, partitioned by event day and
   micro-batch. A batch keeps only events whose id is not in the ledger yet
-  (copies of an event share its day, so the lookup is pruned to those days),
+  (copies of an event share its day, so the lookup reads only the folders of
+  the batch's days),
   then writes them to its own ``batch_id`` partition. Rewriting a batch after
   a restart overwrites that partition, so replays add nothing twice.
 - ``versions``: the recomputed result for the keys a batch touched, tagged
@@ -54,7 +55,9 @@ def _ledger_append(batch: DataFrame, batch_id: int, folder: str) -> DataFrame:
     ledger_path = f"{folder}/ledger"
     ledger = _read_if_present(spark, ledger_path)
     if ledger is not None:
-        seen = ledger.where(F.col("batch_id") < batch_id).select("day", "event_id")
+        # The batch's days (at most the calendar span of the data) prune the ledger to those folders.
+        days = [r["day"] for r in fresh.select("day").distinct().collect()]
+        seen = ledger.where(F.col("day").isin(days) & (F.col("batch_id") < batch_id)).select("day", "event_id")
         fresh = fresh.join(seen, ["day", "event_id"], "left_anti")
     (fresh.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(ledger_path))

@@ -22,7 +22,7 @@ from inkframe.plans import manifest
 from inkframe.plans.posteriors import WIDE_COLUMNS
 from inkframe.session import checkpoint_root, new_workspace, read_table
 from inkframe.streaming import scans
-from inkframe.training import trainer
+from inkframe.training import pca, trainer
 
 MODEL = "rnn"
 KEYS = ("split", "filename")
@@ -147,3 +147,19 @@ def recognize_folder_stream(spark: SparkSession, tables_dir: str, model_dir: str
     stream = scans.read_listing_stream(spark, tables_dir, "word_images.parquet")
     scans.start_recognition(stream, weights, model, out).awaitTermination()
     return scans.results(spark, out)
+
+
+def pca_features(spark: SparkSession, tables_dir: str, k: int = 4096, out_dir: str | None = None) -> DataFrame:
+    """Fit up to ``k`` principal components on training model inputs and project every split.
+
+    Writes the fitted ``mean`` and ``components`` (one row per component with its variance).
+    """
+    out = out_dir or new_workspace(spark, "pca_features")
+    imgs = image_jobs.preprocessed_images(spark, tables_dir).select(*KEYS, "pixels")
+    model = pca.fit(imgs.where(F.col("split") == "train"), k)
+    rows = [(-1, model["mean"].astype("float32").tobytes(), None)]
+    rows += [(i, comp.astype("float32").tobytes(), float(var))
+             for i, (comp, var) in enumerate(zip(model["components"], model["variance"]))]
+    spark.createDataFrame(rows, "component int, vector binary, variance double").coalesce(1) \
+        .write.mode("errorifexists").parquet(f"{out}/model")
+    return pca.project(imgs, model)

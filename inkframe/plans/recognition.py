@@ -20,7 +20,7 @@ from inkframe.operators import images as I
 from inkframe.plans import images as image_jobs
 from inkframe.plans import manifest
 from inkframe.plans.posteriors import WIDE_COLUMNS
-from inkframe.session import checkpoint_root, new_workspace, read_table
+from inkframe.session import checkpoint_root, materialize, new_workspace, read_table
 from inkframe.streaming import scans
 from inkframe.training import pca, trainer
 
@@ -54,7 +54,8 @@ def train_recognizer(spark: SparkSession, tables_dir: str, model: str, out_dir:
     default_epochs, default_batch, default_rate = trainer.SETTINGS[model]
     epochs, batch, rate = epochs or default_epochs, batch or default_batch, rate or default_rate
     out = out_dir or new_workspace(spark, f"train_{model}_recognizer")
-    rows = labelled_images(spark, tables_dir)
+    # Decoding is the costly Python stage: decode once, then counts, shards and validation read the checkpoint.
+    rows = materialize(labelled_images(spark, tables_dir))
     training_counts(rows).coalesce(1).write.mode("errorifexists").parquet(f"{out}/counts")
     usable = rows.where(F.col("reject_reason").isNull() & F.col("pixels").isNotNull())
     train_rows = usable.where(F.col("split") == "train")
@@ -118,7 +119,7 @@ def score_image_table(spark: SparkSession, tables_dir: str, model_dir: str | Non
     """
     out = out_dir or new_workspace(spark, "score_image_table")
     weights = trained_weights(spark, tables_dir, model_dir, model)
-    processed = I.preprocess(image_jobs._accepted_narrow(spark, tables_dir))
+    processed = materialize(I.preprocess(image_jobs._accepted_narrow(spark, tables_dir)))
     processed.where(F.col("error").isNotNull()).select("path", "split", "filename", "error") \
         .write.mode("errorifexists").parquet(f"{out}/errors")
     probs = trainer.probabilities(processed.where(F.col("error").isNull()), weights, model)
@@ -155,7 +156,7 @@ def pca_features(spark: SparkSession, tables_dir: str, k: int = 4096, out_dir: s
     Writes the fitted ``mean`` and ``components`` (one row per component with its variance).
     """
     out = out_dir or new_workspace(spark, "pca_features")
-    imgs = image_jobs.preprocessed_images(spark, tables_dir).select(*KEYS, "pixels")
+    imgs = materialize(image_jobs.preprocessed_images(spark, tables_dir).select(*KEYS, "pixels"))
     model = pca.fit(imgs.where(F.col("split") == "train"), k)
     rows = [(-1, model["mean"].astype("float32").tobytes(), None)]
     rows += [(i, comp.astype("float32").tobytes(), float(var))

@@ -20,7 +20,7 @@ from inkframe.operators.predictions import (
     scored_rows,
     unpivot_models,
 )
-from inkframe.session import new_workspace, read_table, spread
+from inkframe.session import materialize, new_workspace, read_table, spread
 
 TABLE = "recognized_names"
 
@@ -40,8 +40,10 @@ def _scored_spread(spark: SparkSession, tables_dir: str, with_row_no: bool = Fal
 
 
 def _confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confusion counts per model, checkpointed: reports read them several times, and the table is
+    bounded by models x observed character pairs however many rows the predictions have."""
     pairs = explode_pairs(_scored(spark, tables_dir), keep=("model",))
-    return metrics.confusion_counts(pairs)
+    return materialize(metrics.confusion_counts(pairs))
 
 
 def _models(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,18 +22,17 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns
     ])).alias("kv")).select("kv.column", "kv.value")
     by_value = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
-    # max_by over (count, inverted order) would need a numeric order of strings, so the
-    # top value is the minimum value among those reaching the maximal count.
-    present = by_value.where(F.col("value").isNotNull())
+    # min over (-count, value) picks the highest count and, among ties, the smallest value, so
+    # every figure comes from one aggregation over the value counts.
+    present = F.col("value").isNotNull()
     stats = by_value.groupBy("column").agg(
-        F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).cast("bigint").alias("count"),
+        F.sum(F.when(present, F.col("n")).otherwise(0)).cast("bigint").alias("count"),
         F.count("value").cast("bigint").alias("unique"),
-        F.max(F.when(F.col("value").isNotNull(), F.col("n"))).cast("bigint").alias("freq"),
+        F.min(F.when(present, F.struct((-F.col("n")).alias("neg_n"), F.col("value").alias("value"))))
+        .alias("best"),
     )
-    tops = (present.join(stats.select("column", "freq"), "column")
-            .where(F.col("n") == F.col("freq"))
-            .groupBy("column").agg(F.min("value").alias("top")))
-    return stats.join(tops, "column", "left").select("column", "count", "unique", "top", "freq")
+    return stats.select("column", "count", "unique", F.col("best.value").alias("top"),
+                        (-F.col("best.neg_n")).cast("bigint").alias("freq"))
 
 
 def null_counts(manifest: DataFrame) -> DataFrame:

@@ -106,11 +106,25 @@ def char_frequency(cleaned: DataFrame) -> DataFrame:
                       F.col("char").isin(*list(ALPHABET)).alias("in_alphabet"))
 
 
+TOP_N_BUCKETS = 256
+
+
+TOP_K_BUCKETS = 256
+
+
 def top_names(cleaned: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most frequent labels per split (count descending, then label)."""
+    """The ``k`` most frequent labels per split (count descending, then label).
+
+    Exact two-stage top-k: the best ``k`` of each (split, label-hash bucket)
+    first, then the best ``k`` of those per split, so no task ranks all the
+    distinct labels of a split.
+    """
     counts = cleaned.groupBy("split", "identity").agg(F.count(F.lit(1)).alias("n"))
-    order = Window.partitionBy("split").orderBy(F.desc("n"), F.asc("identity"))
-    ranked = counts.withColumn("rank", F.row_number().over(order))
+    order = [F.desc("n"), F.asc("identity")]
+    local = Window.partitionBy("split", "_bucket").orderBy(*order)
+    candidates = (counts.withColumn("_bucket", F.pmod(F.xxhash64("identity"), F.lit(TOP_K_BUCKETS)))
+                  .withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= k).drop("_bucket", "_r"))
+    ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy("split").orderBy(*order)))
     return ranked.where(F.col("rank") <= k).select(
         "split", F.col("rank").cast("int").alias("rank"), "identity", "n")
 

@@ -116,9 +116,8 @@ def ingest_word_images(spark: SparkSession, tables_dir: str, out_dir: str | None
     rows with no decodable image).
     """
     out = out_dir or new_workspace(spark, "ingest_word_images")
-    done = I.preprocess(_accepted_narrow(spark, tables_dir))
-    done.write.mode("errorifexists").parquet(f"{out}/all")
-    done = spark.read.parquet(f"{out}/all")
+    # Decoded once into the checkpoint folder; the cache and the quarantine both read it.
+    done = materialize(I.preprocess(_accepted_narrow(spark, tables_dir)))
     (done.where(F.col("error").isNull()).drop("path", "error")
      .write.mode("errorifexists").partitionBy("split").parquet(f"{out}/features"))
     (done.where(F.col("error").isNotNull())

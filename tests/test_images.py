@@ -167,7 +167,9 @@ def test_ink_regions_match_flood_fill(seed):
     assert sorted(K.ink_regions(img)) == _regions_brute(img == 255)
 
 
-def test_image_jobs_agree(spark, small_dir, tmp_path):
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_image_jobs_agree(spark, request, which, tmp_path):
+    small_dir = request.getfixturevalue(which)
     listed = {r["path"]: r for r in Q.list_image_files(spark, small_dir).collect()}
     gray = {(r["split"], r["filename"]): r for r in Q.decode_gray_images(spark, small_dir).collect()}
     raw = {r["path"]: r["content"] for r in spark.read.parquet(f"{small_dir}/word_images.parquet").collect()}

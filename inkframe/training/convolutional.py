@@ -180,8 +180,10 @@ class ConvNet:
             m = dzhat.shape[0] * dzhat.shape[1] * dzhat.shape[2]
             dz = inv / m * (m * dzhat - dzhat.sum(axis=(0, 1, 2)) - zhat * (dzhat * zhat).sum(axis=(0, 1, 2)))
             g[f"conv{k}/bias"] = dz.sum(axis=(0, 1, 2))
-            g[f"conv{k}/kernel"], dxp = _conv_backward(xp, w[f"conv{k}/kernel"], dz)
-            dh = dxp[:, 1:-1, 1:-1, :]
+            # The image itself needs no gradient, so the first block stops at its kernel.
+            g[f"conv{k}/kernel"], dxp = _conv_backward(xp, w[f"conv{k}/kernel"], dz, need_input=k > 1)
+            if dxp is not None:
+                dh = dxp[:, 1:-1, 1:-1, :]
         return g
 
     def train_batch(self, w, m, v, step, rate, pixels, labels, rng) -> float:
@@ -210,10 +212,12 @@ def _conv(xp, kernel):
     return _columns(xp) @ kernel.reshape(-1, kernel.shape[3])
 
 
-def _conv_backward(xp, kernel, dz):
+def _conv_backward(xp, kernel, dz, need_input: bool = True):
     n, hp, wp, cin = xp.shape
     h, w = hp - 2, wp - 2
     dk = (_flat(_columns(xp)).T @ _flat(dz)).reshape(kernel.shape)
+    if not need_input:
+        return dk, None
     dcols = dz @ kernel.reshape(-1, kernel.shape[3]).T
     dxp = np.zeros_like(xp)
     for i, (dy, dx) in enumerate((dy, dx) for dy in range(3) for dx in range(3)):

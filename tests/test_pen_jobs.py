@@ -24,6 +24,9 @@ def test_segments_and_undo_match_replay(spark, request, which, block):
                                          r["survived"])
            for r in pen.marked_segments(P.read_events(spark, tables), block).collect()}
     assert got == want
+    plain = {(r["canvas_id"], r["seq"]): (r["x0"], r["y0"], r["x1"], r["y1"], r["eraser"], r["width"])
+             for r in pen.segments(P.read_events(spark, tables), block).collect()}
+    assert plain == {k: v[0] for k, v in want.items()}
 
 
 def test_undo_example(spark):

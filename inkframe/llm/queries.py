@@ -10,10 +10,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkframe.llm.decontaminate import find_benchmark_items
+from inkframe.llm.language_id import identify_languages, learn_languages
 from inkframe.llm.license_scan import scan_licenses
+from inkframe.llm.ngram_join import group_similar
 from inkframe.llm.packing import pack_best_fit
 from inkframe.llm.token_counts import count_tokens
 from inkframe.llm.topk_search import exact_top_k, is_finite, quantize
+from inkframe.llm.toxicity import learn_chain, score_toxicity
 from inkframe.llm.url_rules import apply_url_rules
 from inkframe.session import materialize, read_table
 
@@ -58,3 +62,30 @@ def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: s
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into training sequences."""
     return pack_best_fit(read_table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the labels of three quarters of them; the rest is held out."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    models = learn_languages(docs.where(~held_out))
+    found = identify_languages(docs.select("doc_id", "text"), models)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "entropy", "accepted")
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each document is toxic, from the labelled ones, knowing how good its text is."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality", "toxic")
+    found = score_toxicity(docs, learn_chain(docs, labels, ["quality", "toxic"]))
+    return found.select("doc_id", "toxic", F.col("toxic_score").alias("score"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the items."""
+    return find_benchmark_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85 of 100 of their four-word runs."""
+    return group_similar(read_table(spark, tables_dir, "documents"), words=4, percent=85)

@@ -49,7 +49,7 @@ def digests(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def sketch(batches: Iterator[pa.RecordBatch], n: int, bands: int) -> Iterator[pa.RecordBatch]:
-    """(doc_id, digest, n_shingles, bands) of every text; without words, only the first and a size of 0."""
+    """(doc_id, version, digest, n_shingles, bands) of every text; without words, only the first two and a size of 0."""
     for batch in batches:
         ids, texts = batch.column("doc_id"), batch.column("text")
         digest, size = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
@@ -68,7 +68,8 @@ def sketch(batches: Iterator[pa.RecordBatch], n: int, bands: int) -> Iterator[pa
                 keys[own, band] = key
         some = np.where(size > 0, bands, 0)
         lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(some)], pa.int32()), pa.array(keys[size > 0].ravel().view(np.int64)))
-        yield pa.RecordBatch.from_arrays([ids, pa.array(digest, mask=size == 0), pa.array(size), lists], names=["doc_id", "digest", "n_shingles", "bands"])
+        yield pa.RecordBatch.from_arrays([ids, batch.column("version"), pa.array(digest, mask=size == 0), pa.array(size), lists],
+                                         names=["doc_id", "version", "digest", "n_shingles", "bands"])
 
 
 def full_sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
@@ -197,17 +198,19 @@ def exact_links(sets: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
 
 
 def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, n_shingles, component_id) of every row of ``docs`` (doc_id, text).
+    """(doc_id, version, n_shingles, component_id) of every row of ``docs`` (doc_id, text).
 
     Texts are compared by their distinct runs of ``words`` words (white space between them,
     A-Z in lower case); a shorter text is one run. Two are linked when they share at least
     ``percent`` of a hundred of their runs together. ``component_id`` is the smallest id that
     can be reached by links. A null text or one without words has size 0 and links with
-    nothing. Rows that repeat an id are texts of their own. A null id never names a component.
+    nothing. Rows that repeat an id are texts of their own, told apart by ``version``, a hash of
+    the text. A null id never names a component.
     """
     bands = math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** BAND_HASHES))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = materialize(docs.mapInArrow(lambda b: sketch(b, words, bands), "doc_id long, digest long, n_shingles long, bands array<long>"))
+    rows = docs.withColumn("version", F.xxhash64("text"))
+    rows = materialize(rows.mapInArrow(lambda b: sketch(b, words, bands), "doc_id long, version long, digest long, n_shingles long, bands array<long>"))
     keys = rows.select("digest", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.min("digest").alias("b"), F.max("digest").alias("most")).where("b < most").select("key", "b")
     candidates = connected_components(keys.join(shared, "key").select(F.col("digest").alias("a"), "b").distinct())
@@ -221,5 +224,5 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     named = materialize(named.select("digest", "doc_id", "component"))
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = named.join(least, "component").select("digest", "component_id")
-    return rows.select("doc_id", "digest", "n_shingles").join(named, "digest", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return rows.select("doc_id", "version", "digest", "n_shingles").join(named, "digest", "left").select(
+        "doc_id", "version", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -15,6 +15,7 @@ from inkframe.llm.language_id import identify_languages, learn_languages
 from inkframe.llm.license_scan import scan_licenses
 from inkframe.llm.ngram_join import group_similar
 from inkframe.llm.packing import pack_best_fit
+from inkframe.llm.suffix_dedup import remove_repeated_passages
 from inkframe.llm.token_counts import count_tokens
 from inkframe.llm.topk_search import exact_top_k, is_finite, quantize
 from inkframe.llm.toxicity import learn_chain, score_toxicity
@@ -88,4 +89,10 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85 of 100 of their four-word runs."""
-    return group_similar(read_table(spark, tables_dir, "documents"), words=4, percent=85)
+    return group_similar(read_table(spark, tables_dir, "documents"), words=4, percent=85).drop("version")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages of 100 bytes that stand earlier in the corpus."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return remove_repeated_passages(docs, keep_text=False).drop("kept")

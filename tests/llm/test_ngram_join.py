@@ -39,11 +39,11 @@ def test_groups_match_all_pairs(spark, monkeypatch, block):
             words[at:at + pick.randint(0, 2)] = [word()] * pick.randint(0, 2)
         rows.append((k + 5, " ".join(words).title() if k % 3 else "  ".join(words)))
     rows += [(7, rows[20][1]), (7, "something else entirely here now")]
-    found = group_similar(spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, component int").repartition(3), 4, 85)
+    found = group_similar(spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, component int").repartition(3), 4, 85).drop("version")
     assert sorted(map(tuple, found.collect())) == by_all_pairs(rows, 4, 85)
 
 
 def test_no_texts(spark):
     docs = spark.createDataFrame([(3, None)], "doc_id long, text string")
-    assert [tuple(r) for r in group_similar(docs).collect()] == [(3, 0, 3)]
+    assert [tuple(r) for r in group_similar(docs).drop("version").collect()] == [(3, 0, 3)]
     assert group_similar(docs.limit(0)).count() == 0

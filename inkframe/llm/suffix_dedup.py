@@ -2,9 +2,9 @@
 
 Every byte goes that lies in a string of LENGTH bytes which also starts earlier. Such a
 string and its copies choose the same anchor in themselves, the short byte run with the
-lowest hash. Anchors that stand once in the corpus are done with; around the others, the
-texts' segments meet by anchor, and a suffix array over the segments brings equal strings
-next to each other, where the earliest is kept.
+lowest hash. Around each anchor lies a segment of text. Segments alone with their anchor are
+done with, and of equal ones all but the earliest are repeats. Those that share an anchor but
+differ meet in a suffix array, which brings their equal strings next to each other.
 """
 
 from __future__ import annotations
@@ -28,15 +28,15 @@ SHARD_BYTES = 16 << 20
 SORT_BYTES = 1 << 20
 
 
-def segments(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash and place, and first and last string start, of each run of strings with one anchor; prefix sums.
+def segments(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor hash, begin and end of each run of strings that share an anchor, and the chunk's prefix sums.
 
     Each string of LENGTH bytes within a document belongs to exactly one of these segments.
     """
     n, sums = len(chunk.data), chunk.sums()
     if n < LENGTH:
         none = np.zeros(0, np.int64)
-        return none.astype(np.uint64), none, none, none, sums
+        return none.astype(np.uint64), none, none, sums
     begin = np.arange(n - ANCHOR + 1)
     hashes = span_hash(sums, begin, begin + ANCHOR)
     low = (hashes & np.uint64(0xFFFFFFFF00000000)) | begin.astype(np.uint64)
@@ -53,55 +53,45 @@ def segments(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     new[1:] &= ~whole[:-1] | (anchor[1:] != anchor[:-1])
     last[:-1] &= ~whole[1:] | (anchor[1:] != anchor[:-1])
     new, last = np.flatnonzero(new), np.flatnonzero(last)
-    return hashes[anchor[new]], anchor[new], new, last, sums
+    return hashes[anchor[new]], new, last + LENGTH, sums
 
 
 def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(anchor, doc_id, place) of every segment."""
+    """(anchor, segment, doc_id, start) of every segment; ``segment`` is the hash of its bytes."""
     for batch in batches:
         for chunk in text_chunks(batch.column("text")):
-            key, place, *_ = segments(chunk)
-            doc = np.searchsorted(chunk.starts, place, "right") - 1
+            key, first, last, sums = segments(chunk)
+            doc = np.searchsorted(chunk.starts, first, "right") - 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), batch.column("doc_id").take(pa.array(chunk.first + doc)),
-                 pa.array((place - chunk.starts[doc]).astype(np.int32))], names=["anchor", "doc_id", "place"])
+                [pa.array(key.view(np.int64)), pa.array(span_hash(sums, first, last).view(np.int64)), batch.column("doc_id").take(pa.array(chunk.first + doc)),
+                 pa.array((first - chunk.starts[doc]).astype(np.int32))], names=["anchor", "segment", "doc_id", "start"])
 
 
 def cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The segments at the given places of each text, as (anchor, doc_id, version, start, size, bytes).
+    """The segments asked for of each text, as (anchor, doc_id, version, start, size, bytes); later copies without bytes.
 
-    Of equal segments in a chunk only the earliest has bytes; the others are known to be repeats.
+    A segment is told by its start and hash, so that of texts that share an id each gives its own.
     """
     for batch in batches:
-        ids, version = batch.column("doc_id"), batch.column("version")
-        wanted = batch.column("places")
-        counts = np.diff(wanted.offsets.to_numpy())
-        wanted_at = np.r_[0, np.cumsum(counts)]
-        wanted = wanted.flatten().to_numpy().astype(np.int64)
-        number = ids.to_numpy()
+        asked = batch.column("asked")
+        counts = np.diff(asked.offsets.to_numpy())
+        at = np.r_[0, np.cumsum(counts)]
+        start, segment, later = (asked.flatten().field(k).to_numpy(zero_copy_only=False) for k in range(3))
         for chunk in text_chunks(batch.column("text")):
-            key, place, first, last, sums = segments(chunk)
-            asked = slice(wanted_at[chunk.first], wanted_at[chunk.first + len(chunk)])
-            owner = np.repeat(np.arange(len(chunk)), counts[chunk.first:chunk.first + len(chunk)])
-            some = np.flatnonzero(np.isin(place, wanted[asked] + chunk.starts[owner]))
-            key, first, last = key[some], first[some], last[some] + LENGTH
-            doc = np.searchsorted(chunk.starts, first, "right") - 1
-            start = first - chunk.starts[doc]
-            value = span_hash(sums, first, last)
-            order = np.lexsort((start, number[chunk.first + doc], value))
-            repeat = np.zeros(len(order), bool)
-            same = value[order][1:] == value[order][:-1]
-            repeat[order[1:][same]] = True
-            # Texts that share an id and a start count as one place, so neither is a repeat of the other.
-            heads = np.maximum.accumulate(np.where(np.r_[True, ~same], np.arange(len(order)), 0)) if len(order) else order
-            head = order[heads]
-            equal = (number[chunk.first + doc[order]] == number[chunk.first + doc[head]]) & (start[order] == start[head])
-            repeat[order[equal]] = False
+            key, first, last, sums = segments(chunk)
+            if not len(first):
+                continue
+            own = slice(at[chunk.first], at[chunk.first + len(chunk)])
+            doc = np.repeat(np.arange(len(chunk)), counts[chunk.first:chunk.first + len(chunk)])
+            place = start[own] + chunk.starts[doc]
+            k = np.minimum(np.searchsorted(first, place), len(first) - 1)
+            right = (first[k] == place) & (span_hash(sums, first, last).view(np.int64)[k] == segment[own])
+            k, doc, known = k[right], pa.array(chunk.first + doc[right]), later[own][right]
             data = chunk.data.tobytes()
-            own = pa.array(chunk.first + doc)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), ids.take(own), version.take(own), pa.array(start), pa.array(last - first),
-                 pa.array([None if r else data[a:b] for r, a, b in zip(repeat, first, last, strict=True)], pa.binary())],
+                [pa.array(key[k].view(np.int64)), batch.column("_id").take(doc), batch.column("version").take(doc),
+                 pa.array(start[own][right].astype(np.int64)), pa.array(last[k] - first[k]),
+                 pa.array([None if r else data[a:b] for r, a, b in zip(known, first[k], last[k], strict=True)], pa.binary())],
                 names=["anchor", "doc_id", "version", "start", "size", "bytes"])
 
 
@@ -133,32 +123,21 @@ def repeated_spans(shard: pd.DataFrame) -> pd.DataFrame:
     """(doc_id, version, begin, end) of the bytes in strings that start earlier elsewhere."""
     known = shard["bytes"].isna()
     out = [shard.loc[known, ["doc_id", "version", "start", "size"]].to_numpy()]
-    shard = shard[~known].sort_values(["anchor", "bytes", "doc_id", "start"], kind="stable")
-    anchor, data = shard["anchor"].to_numpy(), shard["bytes"].to_numpy()
-    doc, version, start, size = (shard[c].to_numpy() for c in ("doc_id", "version", "start", "size"))
-    if len(shard):
-        same = np.r_[False, (anchor[1:] == anchor[:-1]) & (data[1:] == data[:-1])]
-        head = np.maximum.accumulate(np.where(same, 0, np.arange(len(same))))
-        later = same & ((doc != doc[head]) | (start != start[head]))
-        out.append(np.column_stack([doc, version, start, size])[later])
-        # What is left differs in its bytes, or is another version of the same place. A segment alone with its
-        # anchor is done: all its strings have the anchor at different distances, so no two of them are equal.
-        left = np.flatnonzero(~later)
-        alone = np.r_[True, anchor[left][1:] != anchor[left][:-1]] & np.r_[anchor[left][1:] != anchor[left][:-1], True]
-        left = left[~alone]
-        edge = np.flatnonzero(np.r_[True, anchor[left][1:] != anchor[left][:-1], True]) if len(left) else left
-        total = np.r_[0, np.cumsum(size[left] + 1)]
-        at = 0
-        while at < len(edge) - 1:
-            to = max(at + 1, int(np.searchsorted(total[edge], total[edge[at]] + SORT_BYTES, "right")) - 1)
-            own = left[edge[at]:edge[to]]
-            for k, marks in zip(own, repeats([data[k] for k in own], doc[own], start[own]), strict=True):
-                if marks.any():
-                    change = np.flatnonzero(np.diff(np.r_[False, marks, False].astype(np.int8)))
-                    begin, end = change[::2], change[1::2] + LENGTH - 1
-                    out.append(np.column_stack([np.full(len(begin), doc[k]), np.full(len(begin), version[k]), start[k] + begin, end - begin]))
-            at = to
-    found = np.concatenate(out).astype(np.int64) if out else np.zeros((0, 4), np.int64)
+    shard = shard[~known].sort_values("anchor", kind="stable")
+    data, doc, version, start = (shard[c].to_numpy() for c in ("bytes", "doc_id", "version", "start"))
+    total = np.r_[0, np.cumsum(shard["size"].to_numpy() + 1)]
+    edge = np.flatnonzero(np.r_[True, np.diff(shard["anchor"].to_numpy()) != 0, True]) if len(shard) else [0]
+    at = 0
+    while at < len(edge) - 1:
+        to = max(at + 1, int(np.searchsorted(total[edge], total[edge[at]] + SORT_BYTES, "right")) - 1)
+        own = slice(edge[at], edge[to])
+        for k, marks in enumerate(repeats(list(data[own]), doc[own], start[own]), edge[at]):
+            if marks.any():
+                change = np.flatnonzero(np.diff(np.r_[False, marks, False].astype(np.int8)))
+                begin, end = change[::2], change[1::2] + LENGTH - 1
+                out.append(np.column_stack([np.full(len(begin), doc[k]), np.full(len(begin), version[k]), start[k] + begin, end - begin]))
+        at = to
+    found = np.concatenate(out).astype(np.int64)
     return pd.DataFrame({"doc_id": found[:, 0], "version": found[:, 1], "begin": found[:, 2], "end": found[:, 2] + found[:, 3]})
 
 
@@ -199,12 +178,15 @@ def remove_repeated_passages(docs: DataFrame, keep_text: bool = True) -> DataFra
     new = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
     others = [c for c in docs.columns if c not in ("text", *new)]
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("_id"), F.xxhash64("text").alias("version"), "text", *others)
-    texts = docs.select(F.col("_id").alias("doc_id"), "version", "text")
-    total = texts.agg(F.coalesce(F.sum(F.octet_length("text").cast("long")), F.lit(0)).alias("n")).first().n
-    found = texts.select("doc_id", "text").mapInArrow(anchors, "anchor long, doc_id long, place int")
-    found = found.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
-    places = found.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-    cut = texts.join(places, "doc_id").mapInArrow(cut_segments, "anchor long, doc_id long, version long, start long, size long, bytes binary")
+    total = docs.agg(F.coalesce(F.sum(F.octet_length("text").cast("long")), F.lit(0)).alias("n")).first().n
+    found = docs.select(F.col("_id").alias("doc_id"), "text").mapInArrow(anchors, "anchor long, segment long, doc_id long, start int")
+    alike, equal = Window.partitionBy("anchor"), Window.partitionBy("anchor", "segment")
+    found = found.withColumns({
+        "differ": F.min("segment").over(alike) != F.max("segment").over(alike),
+        "later": F.struct("doc_id", "start") != F.min(F.struct("doc_id", "start")).over(equal)}).where("differ or later")
+    asked = found.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("start", "segment", "later")).alias("asked"))
+    # Both joins deal the same columns out by document, so that Spark moves the texts once.
+    cut = docs.join(asked, "_id").mapInArrow(cut_segments, "anchor long, doc_id long, version long, start long, size long, bytes binary")
     shards = F.lit(max(1, -(-total // SHARD_BYTES)))
     shard = F.when(F.col("bytes").isNull(), F.pmod("doc_id", shards)).otherwise(F.pmod("anchor", shards))
     spans = cut.groupBy(shard.alias("shard")).applyInPandas(repeated_spans, "doc_id long, version long, begin long, end long")

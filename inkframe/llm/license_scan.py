@@ -2,7 +2,7 @@
 
 A text is first reduced to its words, so that line breaks and punctuation inside a notice
 do not matter. Only texts that hold a keyword are looked at closer, and only by the rules
-of the keywords they hold. Detections inside a detection of equal or higher priority are
+of the keywords and license names they hold. Detections inside a detection of equal or higher priority are
 dropped: ``GPL`` says nothing new within ``GNU Lesser GPL version 2.1``.
 """
 
@@ -110,7 +110,7 @@ def signature_rules() -> list[tuple[str, str, int, str]]:
     """All rules in order: phrases, every notice of every license, general signatures."""
     stated = [(label, keyword, priority, form.replace("{}", name))
               for _, keyword, priority, form in NOTICES for label, name in LICENSES]
-    keyword = {"mit": "license", "apache-2": "license", "cc-by-nc": "cc"}
+    keyword = {"mit": "license", "apache-2": "license", "cc-by-nc": "cc by nc"}
     return [(label, keyword[label], 5, phrase) for label, phrase in PHRASES] + stated + GENERAL
 
 
@@ -163,7 +163,12 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     out = docs.withColumn("_words", words)
     out = out.withColumn("n_words", F.greatest(count_of(F.col("_words"), " ") - 1, F.lit(0)).cast("long"))
     out = out.withColumn("_keys", F.filter(keywords, lambda k: F.contains(F.col("_words"), k)))
-    fit = F.filter(F.expr(f"array({quoted})"), lambda r: F.array_contains(F.col("_keys"), r["keyword"]))
+    names = F.array(*(F.struct(F.lit(a).alias("label"), F.lit(f" {b} ").alias("pattern")) for a, b in LICENSES))
+    named = F.transform(F.filter(names, lambda n: F.rlike("_words", n["pattern"])), lambda n: n["label"])
+    # The names are looked for once in a text: as an array's only element, not again for each rule.
+    fit = F.transform(F.array(F.struct(F.col("_keys").alias("keys"), named.alias("names"))), lambda has: F.filter(
+        F.expr(f"array({quoted})"), lambda r: F.array_contains(has["keys"], r["keyword"]) & (
+            ~r["priority"].isin(2, 3, 4) | F.array_contains(has["names"], r["label"]))))[0]
     found = F.flatten(F.transform(fit, lambda r: detections(F.col("_words"), r)))
     out = out.withColumn("_found", F.when(F.size("_keys") > 0, found).otherwise(F.array().cast(
         "array<struct<first:int,last:int,priority:int,label:string>>")))

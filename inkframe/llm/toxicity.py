@@ -42,15 +42,22 @@ def distinct_words(batches: Iterator[pa.RecordBatch], known: np.ndarray | None =
                                              names=["doc_id", "word"])
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
-    """Weights of a ridge logistic regression by Newton's method; the last is the intercept."""
-    x = np.column_stack([x, np.ones(len(x))])
-    weights = np.zeros(x.shape[1])
+def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, together: int = 2_048) -> np.ndarray:
+    """Weights of a ridge logistic regression by Newton's method; the last is the intercept.
+
+    Rows are summed up in blocks, so that no second copy of ``x`` is needed.
+    """
+    weights = np.zeros(x.shape[1] + 1)
     ridge = np.full(len(weights), penalty)
     ridge[-1] = 1e-6
     for _ in range(25):
-        p = sigmoid(x @ weights)
-        step = np.linalg.solve((x * (p * (1 - p) + 1e-9)[:, None]).T @ x + np.diag(ridge), x.T @ (y - p) - ridge * weights)
+        slope, bend = -ridge * weights, np.diag(ridge)
+        for k in range(0, len(x), together):
+            part = np.column_stack([x[k:k + together], np.ones(len(x[k:k + together]))])
+            p = sigmoid(part @ weights)
+            slope += part.T @ (y[k:k + together] - p)
+            bend += (part * (p * (1 - p) + 1e-9)[:, None]).T @ part
+        step = np.linalg.solve(bend, slope)
         weights += step
         if np.abs(step).max() < 1e-4:
             break
@@ -113,19 +120,20 @@ def learn_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str]) -
         best = top if best is None else best.union(top)
     words = np.array(sorted(np.uint64(r.word & 0xFFFFFFFFFFFFFFFF) for r in best.distinct().collect()), np.uint64)
     rows = texts.mapInArrow(lambda batches: distinct_words(batches, words), "doc_id long, word long").toPandas()
-    hits = np.zeros((len(sample), len(words)))
+    hits = np.zeros((len(sample), len(words)), np.float32)
     hits[sample.index.get_indexer(rows["doc_id"]), np.searchsorted(words, rows["word"].to_numpy(np.int64).view(np.uint64))] = 1
     fold = np.random.default_rng(0).permutation(len(sample)) % FOLDS
     chain = Chain(categories, words, [], [])
-    earlier = np.zeros((len(sample), 0))
+    earlier = np.zeros((len(sample), 0), np.float32)
     for c in categories:
         x, y = np.column_stack([hits, earlier]), sample[c].to_numpy(float)
         out = np.full(len(y), 0.5)
         for k in range(FOLDS if len(y) >= FOLDS else 0):
-            out[fold == k] = sigmoid(np.column_stack([x[fold == k], np.ones((fold == k).sum())]) @ fit_logistic(x[fold != k], y[fold != k]))
+            weights = fit_logistic(x[fold != k], y[fold != k])
+            out[fold == k] = sigmoid(x[fold == k] @ weights[:-1] + weights[-1])
         chain.weights.append(fit_logistic(x, y) if len(y) else np.zeros(x.shape[1] + 1))
         chain.limits.append(best_limit(out, y))
-        earlier = np.column_stack([earlier, out])
+        earlier = np.column_stack([earlier, out.astype(np.float32)])
     return chain
 
 

@@ -84,7 +84,14 @@ def _unfilter(raw: bytes, height: int, stride: int, bpp: int) -> np.ndarray:
 
 
 def decode_gray(data: bytes | None) -> np.ndarray:
-    """The image as a ``height x width`` uint8 array of gray levels."""
+    """The image as a ``height x width`` uint8 array of gray levels; ImageError for anything malformed."""
+    try:
+        return _decode(data)
+    except (struct.error, ValueError, IndexError, OverflowError, MemoryError) as err:
+        raise err if isinstance(err, ImageError) else ImageError("malformed") from err
+
+
+def _decode(data: bytes | None) -> np.ndarray:
     if not data:
         raise ImageError("empty")
     if not bytes(data[:8]) == SIGNATURE:

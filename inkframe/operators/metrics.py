@@ -269,7 +269,7 @@ def worst_predictions(scored_with_scores: DataFrame, k: int = 10) -> DataFrame:
     cols = ["model", "filename", "identity", "prediction", "similarity"]
     keyed = scored_with_scores.select(*cols).withColumn(
         "_bucket", F.pmod(F.xxhash64("filename", "identity", "prediction"), F.lit(TOP_K_BUCKETS)))
-    order = ["similarity", "filename", "identity", "prediction"]
+    order = ["similarity", "filename", "prediction", "identity"]
     local = Window.partitionBy("model", "_bucket").orderBy(*order)
     candidates = keyed.withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= k).drop("_r", "_bucket")
     ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy("model").orderBy(*order)))

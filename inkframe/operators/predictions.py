@@ -81,13 +81,8 @@ def upsert_predictions(wide: DataFrame, new: DataFrame, models: Sequence[str] =
     wide table lacks are added once, with a null identity. The merge is
     idempotent: running it again with the same input changes nothing.
     """
-    new_wide = (
-        new.groupBy("filename")
-        .pivot("model", list(models))
-        .agg(F.first("prediction"))
-    )
-    for m in models:
-        new_wide = new_wide.withColumnRenamed(m, f"_new_{m}")
+    new_wide = new.groupBy("filename").agg(
+        *[F.min(F.when(F.col("model") == m, F.col("prediction"))).alias(f"_new_{m}") for m in models])
     # A left join keeps every wide row (and lets adaptive execution split a hot
     # filename); filenames the wide table lacks come from an anti join against
     # its distinct filenames, which partial aggregation keeps small.
@@ -99,22 +94,3 @@ def upsert_predictions(wide: DataFrame, new: DataFrame, models: Sequence[str] =
     added_cols = [F.col("filename"), F.lit(None).cast("string").alias("identity")]
     added_cols += [F.col(f"_new_{m}").alias(prediction_column(m)) for m in models]
     return updated.select(*cols).unionByName(added.select(*added_cols))
-
-
-def upsert_predictions(wide: DataFrame, new: DataFrame, models: Sequence[str] = MODELS) -> DataFrame:
-    """Merge ``new`` (``filename, model, prediction``, one row per filename and model) into ``wide``.
-
-    Every wide row is kept, repeats included; a model's column takes the new
-    prediction where its filename has one and keeps its value otherwise.
-    Filenames not in ``wide`` add one row with a null identity. The new side
-    is pivoted with a fixed model list (no driver round trip) and joined by
-    filename, so merging the same predictions again changes nothing.
-    """
-    pivoted = new.groupBy("filename").agg(
-        *[F.min(F.when(F.col("model") == m, F.col("prediction"))).alias(f"_new_{m}") for m in models])
-    merged = wide.alias("w").join(pivoted.alias("n"), "filename", "full_outer")
-    cols = [F.col("filename"), F.col("w.identity").alias("identity")]
-    for m in models:
-        col = prediction_column(m)
-        cols.append(F.coalesce(F.col(f"n._new_{m}"), F.col(f"w.{col}")).alias(col))
-    return merged.select(*cols)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from inkframe.functions.binning import equal_width_histogram
 from inkframe.operators import images as I
 from inkframe.plans import manifest
-from inkframe.session import materialize, new_workspace, read_table, spread
+from inkframe.session import materialize, new_workspace, read_table, read_written, spread
 
 KEYS = ("split", "filename")
 
@@ -118,12 +118,13 @@ def ingest_word_images(spark: SparkSession, tables_dir: str, out_dir: str | None
     out = out_dir or new_workspace(spark, "ingest_word_images")
     # Decoded once into the checkpoint folder; the cache and the quarantine both read it.
     done = materialize(I.preprocess(_accepted_narrow(spark, tables_dir)))
-    (done.where(F.col("error").isNull()).drop("path", "error")
+    features = done.where(F.col("error").isNull()).drop("path", "error")
+    (features
      .write.mode("errorifexists").partitionBy("split").parquet(f"{out}/features"))
     (done.where(F.col("error").isNotNull())
      .select("path", "split", "filename", F.col("error").alias("reason"))
      .write.mode("errorifexists").parquet(f"{out}/quarantine"))
-    features = spark.read.parquet(f"{out}/features")
+    features = read_written(features, f"{out}/features")
     (manifest.cleaned_manifest(spark, tables_dir).join(features.select(*KEYS), list(KEYS), "left_anti")
      .write.mode("errorifexists").parquet(f"{out}/missing_images"))
     return features.select("split", "filename", "height", "width", "threshold", "pixels")

@@ -17,7 +17,7 @@ from inkframe.functions.labels import count_unknown, decode_label, encode_label,
 from inkframe.operators import cleaning, profiling
 from inkframe.operators.predictions import join_truth as join_truth_op
 from inkframe.operators.predictions import unpivot_models
-from inkframe.session import new_workspace, read_table
+from inkframe.session import new_workspace, read_table, read_written
 
 TABLE = "name_labels"
 
@@ -51,7 +51,7 @@ def clean_label_manifest(spark: SparkSession, tables_dir: str, out_dir: str | No
         cleaning.cleaning_counts(tagged).coalesce(1).write.mode("errorifexists").parquet(f"{out}/counts")
     finally:
         tagged.unpersist()
-    return spark.read.parquet(f"{out}/cleaned").select("split", "filename", "identity", "row_idx")
+    return read_written(cleaned, f"{out}/cleaned").select("split", "filename", "identity", "row_idx")
 
 
 def read_label_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,8 +158,9 @@ def build_ctc_targets(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Write CTC targets of the cleaned training splits and the reject counts; return the targets."""
     out = out_dir or new_workspace(spark, "build_ctc_targets")
     cleaned = cleaning.clean_tagged(cleaning.tag_for_cleaning(_raw(spark, tables_dir)), numbered=False)
-    ctc_targets(cleaned).write.mode("errorifexists").partitionBy("split").parquet(f"{out}/targets")
-    targets = spark.read.parquet(f"{out}/targets")
+    targets = ctc_targets(cleaned)
+    targets.write.mode("errorifexists").partitionBy("split").parquet(f"{out}/targets")
+    targets = read_written(targets, f"{out}/targets")
     (targets.where(F.col("reject_reason").isNotNull()).groupBy("split", "reject_reason")
      .agg(F.count(F.lit(1)).alias("n")).coalesce(1).write.mode("errorifexists").parquet(f"{out}/rejected"))
     return targets.select("split", "filename", "identity", "label_ids", "label_len", "input_len", "reject_reason")

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkframe.session import read_written
+
 
 def _lower_names(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.strip().lower() for c in df.columns])
@@ -65,4 +67,4 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tu
 def write_feature_cache(features: DataFrame, path: str) -> DataFrame:
     """Write preprocessed images partitioned by ``split`` and return the cached table."""
     write_table(features, path, partition_by=("split",))
-    return features.sparkSession.read.parquet(path)
+    return read_written(features, path)

@@ -44,7 +44,9 @@ def read_pen_stream(spark: SparkSession, folder: str, file_glob: str = "*.parque
 def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -65,19 +67,19 @@ def _ledger_append(batch: DataFrame, batch_id: int, folder: str) -> DataFrame:
             .drop("batch_id"))
 
 
-def _ledger(spark: SparkSession, folder: str, upto_batch: int) -> DataFrame:
-    return (spark.read.parquet(f"{folder}/ledger").where(F.col("batch_id") <= upto_batch)
-            .drop("batch_id", "day"))
+def _ledger(spark: SparkSession, folder: str, upto_batch: int, days: list | None = None) -> DataFrame:
+    """All events up to a batch; of some days only, if given, whose folders alone are then read."""
+    events = spark.read.parquet(f"{folder}/ledger").where(F.col("batch_id") <= upto_batch)
+    return (events if days is None else events.where(F.col("day").isin(days))).drop("batch_id", "day")
 
 
 def _write_version(rows: DataFrame, batch_id: int, folder: str) -> None:
-    (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{folder}/versions"))
+    # Written as a folder of its own: a batch without rows then leaves a file with its columns all the same.
+    rows.write.mode("overwrite").parquet(f"{folder}/versions/batch_id={batch_id}")
 
 
 def _write_touched(folder: str, batch_id: int, touched: DataFrame) -> None:
-    (touched.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{folder}/touched"))
+    touched.write.mode("overwrite").parquet(f"{folder}/touched/batch_id={batch_id}")
 
 
 def current(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
@@ -105,7 +107,9 @@ def _windows_batch(folder: str) -> Callable[[DataFrame, int], None]:
         keyed = F.window("ts", WINDOW).start.alias("window_start")
         fresh = _ledger_append(batch, batch_id, folder)
         touched = fresh.select("canvas_id", keyed).distinct()
-        events = _ledger(spark, folder, batch_id).select("*", keyed).join(
+        # A ten-minute window never crosses a UTC day.
+        days = [r["day"] for r in fresh.select("day").distinct().collect()]
+        events = _ledger(spark, folder, batch_id, days).select("*", keyed).join(
             touched, ["canvas_id", "window_start"], "left_semi")
         _write_version(window_counts(events), batch_id, folder)
         _write_touched(folder, batch_id, touched)

@@ -163,3 +163,11 @@ def test_worst_predictions_brute_force(spark, small_dir):
         for rank, row in enumerate(top.itertuples(index=False), start=1):
             assert got[(model, rank)][2] == round(row.similarity, 6)
             assert got[(model, rank)][0] == row.filename
+
+
+def test_worst_predictions_break_ties_by_filename_then_prediction(spark):
+    from inkframe.operators.metrics import worst_predictions
+
+    rows = [("rnn", "a.png", "B", "X", 0.5), ("rnn", "a.png", "A", "Y", 0.5), ("rnn", "b.png", "A", "A", 0.5)]
+    scored = spark.createDataFrame(rows, "model string, filename string, identity string, prediction string, similarity double")
+    assert [r.prediction for r in worst_predictions(scored, 3).orderBy("rank").collect()] == ["X", "Y", "A"]

@@ -105,7 +105,7 @@ def learn_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str]) -
     """
     categories = list(categories)
     labels = labels.select("doc_id", *categories).dropna().groupBy("doc_id").agg(*(F.max(c).cast("int").alias(c) for c in categories))
-    sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS).toPandas().set_index("doc_id")
+    sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS).toArrow().to_pandas().set_index("doc_id")
     spark = docs.sparkSession
     chosen = F.broadcast(spark.createDataFrame(sample.reset_index(), labels.schema))
     texts = docs.select("doc_id", "text").dropna().join(chosen.select("doc_id"), "doc_id", "left_semi")
@@ -119,7 +119,7 @@ def learn_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str]) -
         top = counts.orderBy(F.desc(apart), "word").limit(WORDS).select("word")
         best = top if best is None else best.union(top)
     words = np.array(sorted(np.uint64(r.word & 0xFFFFFFFFFFFFFFFF) for r in best.distinct().collect()), np.uint64)
-    rows = texts.mapInArrow(lambda batches: distinct_words(batches, words), "doc_id long, word long").toPandas()
+    rows = texts.mapInArrow(lambda batches: distinct_words(batches, words), "doc_id long, word long").toArrow().to_pandas()
     hits = np.zeros((len(sample), len(words)), np.float32)
     hits[sample.index.get_indexer(rows["doc_id"]), np.searchsorted(words, rows["word"].to_numpy(np.int64).view(np.uint64))] = 1
     fold = np.random.default_rng(0).permutation(len(sample)) % FOLDS

@@ -119,6 +119,11 @@ def _decode(data: bytes | None) -> np.ndarray:
         if palette is None or int(px.max()) >= len(palette):
             raise ImageError("bad palette")
         px = palette[px[:, :, 0]]
+    return to_gray(px)
+
+
+def to_gray(px: np.ndarray) -> np.ndarray:
+    """Gray levels of a ``height x width x channels`` grid: gray, gray and alpha, RGB or RGBA."""
     if px.shape[2] in (1, 2):
         return np.ascontiguousarray(px[:, :, 0])
     rgb = px[:, :, :3].astype(np.int64)

@@ -18,7 +18,7 @@ from pyspark.sql.types import (ArrayType, BinaryType, FloatType, IntegerType, Lo
                                StructField, StructType)
 
 from inkframe.imaging import kernels as K
-from inkframe.imaging.png import ImageError, decode_gray
+from inkframe.imaging.png import ImageError, decode_gray, to_gray
 
 ACCEPTED_EXTENSIONS = ("png", "gif", "jpg")
 
@@ -71,6 +71,25 @@ def decode(listed: DataFrame, content: str = "content") -> DataFrame:
         F.col("_d.pixels").alias("pixels"), F.col("_d.error").alias("error"))
 
 
+@pandas_udf(BinaryType())
+def _gray(height: pd.Series, width: pd.Series, channels: pd.Series, data: pd.Series) -> pd.Series:
+    return pd.Series([None if h < 1 else to_gray(np.frombuffer(px, dtype=np.uint8).reshape(h, w, c)[:, :, 2::-1]).tobytes()
+                      for h, w, c, px in zip(height, width, channels, data)], dtype="object")
+
+
+def gray_scans(listed: DataFrame) -> DataFrame:
+    """Files with Spark's ``image`` column (blue, green, red) as :func:`decode` returns them."""
+    size = [F.when(F.col("image.height") > 0, F.col(f"image.{c}")).alias(c) for c in ("height", "width")]
+    pixels = _gray("image.height", "image.width", "image.nChannels", "image.data").alias("pixels")
+    error = F.when(F.col("image.height") < 1, F.lit("not an image")).alias("error")
+    return listed.select("path", "split", "filename", *size, pixels, error)
+
+
+def model_inputs(decoded: DataFrame) -> DataFrame:
+    """Decoded images as :func:`preprocess` makes them from files: 256 rows of 64 bytes each."""
+    return rotate_clockwise(fit_canvas(otsu_binarize(decoded.where(F.col("error").isNull()).drop("error"))))
+
+
 def _map_images(fn, schema: StructType):
     @pandas_udf(schema)
     def run(h: pd.Series, w: pd.Series, px: pd.Series) -> pd.DataFrame:

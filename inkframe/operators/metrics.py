@@ -53,10 +53,13 @@ def row_counts(scored: DataFrame, alignment: str | None = None) -> DataFrame:
     )
 
 
-def compare_models(scored: DataFrame, alignment: str | None = None) -> DataFrame:
-    """One row per model: image count, compared pairs, character and word accuracy, MSE."""
+def compare_models(scored: DataFrame, alignment: str | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """One row per model: image count, compared pairs, character and word accuracy, MSE.
+
+    ``by`` names further columns to group by, such as the split or a hold-out flag.
+    """
     counted = row_counts(scored, alignment)
-    agg = counted.groupBy("model").agg(
+    agg = counted.groupBy("model", *by).agg(
         F.count(F.lit(1)).alias("n_images"),
         F.sum("n_pairs").cast("bigint").alias("n_pairs"),
         F.sum("n_match").cast("bigint").alias("matches"),
@@ -66,6 +69,7 @@ def compare_models(scored: DataFrame, alignment: str | None = None) -> DataFrame
     )
     return agg.select(
         "model",
+        *by,
         "n_images",
         "n_pairs",
         _pct(F.col("matches"), F.col("n_pairs")).alias("char_pct"),
@@ -275,3 +279,17 @@ def worst_predictions(scored_with_scores: DataFrame, k: int = 10) -> DataFrame:
     ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy("model").orderBy(*order)))
     return ranked.where(F.col("rank") <= k).select(
         "model", F.col("rank").cast("int").alias("rank"), "filename", "identity", "prediction", "similarity")
+
+
+def contradicted_labels(wide: DataFrame, models: Sequence[str] = MODELS) -> DataFrame:
+    """``filename, identity, reading, similarity``: labels for which all models agree on another text.
+
+    Empty and missing predictions agree with nothing. Repeated rows count once.
+    """
+    first, *rest = [F.col(f"{m}_predicted") for m in models]
+    agreed = first != ""
+    for other in rest:
+        agreed &= first == other
+    found = (wide.where(agreed & (first != F.col("identity")))
+             .select("filename", "identity", first.alias("reading")).distinct())
+    return found.withColumn("similarity", label_similarity(F.col("identity"), F.col("reading")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from inkframe.functions.binning import equal_width_histogram
 from inkframe.operators import images as I
 from inkframe.plans import manifest
-from inkframe.session import materialize, new_workspace, read_table, read_written, spread
+from inkframe.session import materialize, new_workspace, read_table, read_written
 
 KEYS = ("split", "filename")
 
@@ -33,7 +33,7 @@ def _accepted_narrow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted files with their bytes; the name test runs in the scan's own stage."""
     files = _files(spark, tables_dir, with_content=True)
     listed = I.list_files(files.withColumnRenamed("content", "_c"))
-    return spread(listed.where("accepted").select("path", "split", "filename", F.col("_c").alias("content")), files)
+    return listed.where("accepted").select("path", "split", "filename", F.col("_c").alias("content"))
 
 
 def decoded_images(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,7 +145,7 @@ def attach_images(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """Cleaned manifest rows paired with their model inputs; rows without one are written aside."""
     out = out_dir or new_workspace(spark, "attach_images")
     rows = manifest.cleaned_manifest(spark, tables_dir)
-    imgs = preprocessed_images(spark, tables_dir).select(*KEYS, "pixels")
+    imgs = materialize(preprocessed_images(spark, tables_dir).select(*KEYS, "pixels"))  # decoded once, read twice
     rows.join(imgs.select(*KEYS), list(KEYS), "left_anti").write.mode("errorifexists").parquet(f"{out}/no_image")
     return rows.join(imgs, list(KEYS)).select("split", "filename", "identity", "row_idx", "pixels")
 
@@ -160,18 +160,38 @@ def orphan_images(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_scans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files whose bytes are identical to another file's: ``path, group_size, first_path`` per copy.
 
-    Files are grouped by a 64-bit hash of their bytes and their length, so only
-    the small keys travel in the shuffle; a group is reported only when every
-    member's bytes really are equal to its first member's.
+    Bytes are compared by their SHA-256 digest, so none leave the scan.
     """
     files = _files(spark, tables_dir, with_content=True).where(F.col("length") > 0)
-    keyed = files.select("path", "length", F.xxhash64("content").alias("digest"), "content")
-    groups = (keyed.groupBy("digest", "length")
-              .agg(F.count("*").alias("group_size"), F.min("path").alias("first_path"))
+    keyed = files.select("path", F.sha2("content", 256).alias("digest"))
+    groups = (keyed.groupBy("digest").agg(F.count("*").alias("group_size"), F.min("path").alias("first_path"))
               .where(F.col("group_size") > 1))
-    # Only members of a group (few, so the group table is broadcast when small) carry bytes onward.
-    members = keyed.join(groups, ["digest", "length"])
-    firsts = members.where(F.col("path") == F.col("first_path")).select(
-        "first_path", F.col("content").alias("first_content"))
-    checked = members.join(firsts, "first_path").where(F.col("content") == F.col("first_content"))
-    return checked.select("path", "group_size", "first_path")
+    return keyed.join(groups, "digest").select("path", "group_size", "first_path")
+
+
+def build_training_set(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cleaned labels that a model can learn with their model inputs, and an account of all other rows.
+
+    Under the output folder: ``set`` (partitioned by split), ``rejects`` (each other training or
+    validation row of the manifest with the first ``reason`` that applies: null_label, unreadable,
+    too_long, unknown_char, no_image or bad_image) and ``counts`` per split and reason, null for kept rows.
+    """
+    out = out_dir or new_workspace(spark, "build_training_set")
+    scans = materialize(I.preprocess(_accepted_narrow(spark, tables_dir)).select(*KEYS, "pixels", "error"))
+    targets = manifest.ctc_targets(manifest.cleaned_manifest(spark, tables_dir))
+    found = scans.select(*KEYS, F.col("error").isNull().alias("decoded"))
+    missing = F.when(F.col("decoded").isNull(), "no_image").when(~F.col("decoded"), "bad_image")
+    judged = materialize(targets.join(found, list(KEYS), "left")
+                         .withColumn("reason", F.coalesce("reject_reason", missing)).drop("reject_reason", "decoded"))
+    kept = judged.where("reason is null").join(scans.drop("error"), list(KEYS)).select(
+        "split", "filename", "identity", "row_idx", "pixels", "label_ids", "label_len", "input_len")
+    kept.write.mode("errorifexists").partitionBy("split").parquet(f"{out}/set")
+    columns = ["split", "filename", "identity", "reason"]
+    rejects = (manifest.uncleaned_rows(spark, tables_dir).select(columns)
+               .unionByName(judged.where("reason is not null").select(columns)))
+    rejects.write.mode("errorifexists").parquet(f"{out}/rejects")
+    (judged.where("reason is null").select("split", "reason")
+     .unionByName(read_written(rejects, f"{out}/rejects").select("split", "reason"))
+     .groupBy("split", "reason").agg(F.count(F.lit(1)).alias("n"))
+     .coalesce(1).write.mode("errorifexists").parquet(f"{out}/counts"))
+    return read_written(kept, f"{out}/set").select(kept.columns)

@@ -35,6 +35,16 @@ def cleaned_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_manifest(_raw(spark, tables_dir))
 
 
+def cleaned_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned manifest without row numbers, which cost a shuffle."""
+    return cleaning.clean_tagged(cleaning.tag_for_cleaning(_raw(spark, tables_dir)), numbered=False)
+
+
+def uncleaned_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training and validation rows that cleaning drops, with the ``reason``."""
+    return cleaning.tag_for_cleaning(_raw(spark, tables_dir)).where(F.col("reason").isNotNull())
+
+
 def clean_label_manifest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the train and validation manifest; write cleaned rows, rejects and counts.
 
@@ -111,18 +121,15 @@ def row_range(spark: SparkSession, tables_dir: str, split: str = "train", start:
 
 
 def label_char_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.char_frequency(cleaning.clean_tagged(cleaning.tag_for_cleaning(_raw(spark, tables_dir)),
-                                                          numbered=False))
+    return profiling.char_frequency(cleaned_labels(spark, tables_dir))
 
 
 def top_names(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    return profiling.top_names(cleaning.clean_tagged(cleaning.tag_for_cleaning(_raw(spark, tables_dir)),
-                                                     numbered=False), k)
+    return profiling.top_names(cleaned_labels(spark, tables_dir), k)
 
 
 def approx_distinct_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.approx_distinct_names(
-        cleaning.clean_tagged(cleaning.tag_for_cleaning(_raw(spark, tables_dir)), numbered=False))
+    return profiling.approx_distinct_names(cleaned_labels(spark, tables_dir))
 
 
 def encode_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,7 +147,7 @@ def decode_label_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ctc_targets(cleaned: DataFrame, max_len: int = MAX_LABEL_LEN) -> DataFrame:
-    """Padded CTC targets with ``reject_reason`` for labels a model cannot learn."""
+    """Padded CTC targets with ``reject_reason`` for labels a model cannot learn; ``row_idx`` stays if given."""
     ids = encode_label(F.col("identity"))
     label_len = F.length(F.col("identity")).cast("int")
     reason = (F.when(label_len > max_len, F.lit("too_long"))
@@ -148,7 +155,7 @@ def ctc_targets(cleaned: DataFrame, max_len: int = MAX_LABEL_LEN) -> DataFrame:
     with_reason = cleaned.select("*", label_len.alias("label_len"), reason.alias("reject_reason"),
                                  ids.alias("_ids"))
     return with_reason.select(
-        "split", "filename", "identity",
+        "split", "filename", "identity", *[c for c in cleaned.columns if c == "row_idx"],
         F.when(F.col("reject_reason").isNull(), pad_label(F.col("_ids"), max_len)).alias("label_ids"),
         "label_len", F.lit(INPUT_LEN).cast("int").alias("input_len"), "reject_reason",
     )
@@ -157,8 +164,7 @@ def ctc_targets(cleaned: DataFrame, max_len: int = MAX_LABEL_LEN) -> DataFrame:
 def build_ctc_targets(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write CTC targets of the cleaned training splits and the reject counts; return the targets."""
     out = out_dir or new_workspace(spark, "build_ctc_targets")
-    cleaned = cleaning.clean_tagged(cleaning.tag_for_cleaning(_raw(spark, tables_dir)), numbered=False)
-    targets = ctc_targets(cleaned)
+    targets = ctc_targets(cleaned_labels(spark, tables_dir))
     targets.write.mode("errorifexists").partitionBy("split").parquet(f"{out}/targets")
     targets = read_written(targets, f"{out}/targets")
     (targets.where(F.col("reject_reason").isNotNull()).groupBy("split", "reject_reason")
@@ -169,5 +175,4 @@ def build_ctc_targets(spark: SparkSession, tables_dir: str, out_dir: str | None
 def join_truth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long-form predictions with the cleaned manifest's label, by filename."""
     predictions = unpivot_models(read_table(spark, tables_dir, "recognized_names"))
-    manifest = cleaning.clean_tagged(cleaning.tag_for_cleaning(_raw(spark, tables_dir)), numbered=False)
-    return join_truth_op(predictions, manifest)
+    return join_truth_op(predictions, cleaned_labels(spark, tables_dir))

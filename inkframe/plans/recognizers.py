@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 from inkframe.alphabet import MODELS
 from inkframe.operators import metrics
 from inkframe.operators.alignment import HEAD, explode_pairs
+from inkframe.operators.names import correct_names, known_names
 from inkframe.operators.predictions import (
     drop_missing_predictions,
     fill_missing,
     scored_rows,
     unpivot_models,
 )
-from inkframe.session import materialize, new_workspace, read_table, spread
+from inkframe.plans import manifest, posteriors
+from inkframe.session import materialize, new_workspace, read_table
 
 TABLE = "recognized_names"
+TRAINED_ROWS = 30_000  # the models were trained on the first rows of the cleaned training split
 
 
 def _wide(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,11 +37,6 @@ def _scored(spark: SparkSession, tables_dir: str, with_row_no: bool = False) ->
     return scored_rows(_wide(spark, tables_dir), MODELS, with_row_no=with_row_no)
 
 
-def _scored_spread(spark: SparkSession, tables_dir: str, with_row_no: bool = False) -> DataFrame:
-    """Scored rows spread over the cluster for the Python similarity stage."""
-    return spread(_scored(spark, tables_dir, with_row_no), _wide(spark, tables_dir))
-
-
 def _confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confusion counts per model, checkpointed: reports read them several times, and the table is
     bounded by models x observed character pairs however many rows the predictions have."""
@@ -131,21 +129,21 @@ def f1_by_letter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def similarity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metrics.similarity_scores(_scored_spread(spark, tables_dir, with_row_no=True))
+    return metrics.similarity_scores(_scored(spark, tables_dir, with_row_no=True))
 
 
 def similarity_histogram(spark: SparkSession, tables_dir: str, bins: int = 50) -> DataFrame:
-    scores = metrics.similarity_scores(_scored_spread(spark, tables_dir), keep=("model",))
+    scores = metrics.similarity_scores(_scored(spark, tables_dir), keep=("model",))
     return metrics.similarity_histogram(scores, bins)
 
 
 def similarity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scores = metrics.similarity_scores(_scored_spread(spark, tables_dir), keep=("model",))
+    scores = metrics.similarity_scores(_scored(spark, tables_dir), keep=("model",))
     return metrics.similarity_quantiles(scores)
 
 
 def worst_predictions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    scored = _scored_spread(spark, tables_dir)
+    scored = _scored(spark, tables_dir)
     scores = metrics.similarity_scores(scored, keep=("model", "filename", "identity", "prediction"))
     return metrics.worst_predictions(scores, k)
 
@@ -160,3 +158,30 @@ def drop_missing_predictions_report(spark: SparkSession, tables_dir: str) -> Dat
 
 def unpivot_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unpivot_models(_wide(spark, tables_dir)).select("filename", "identity", "model", "prediction")
+
+
+def seen_unseen_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The comparison of :func:`compare_recognizers` apart for images the models were trained on and others.
+
+    Scores the saved predictions and the greedy readings of ``frame_posteriors`` together.
+    """
+    readings = (posteriors.ctc_greedy_decode(spark, tables_dir)
+                .join(posteriors.usable_labels(spark, tables_dir), "filename")
+                .select("filename", "identity", "model", F.col("text").alias("prediction")))
+    scored = _scored(spark, tables_dir).select("filename", "identity", "model", "prediction").unionByName(readings)
+    trained = manifest.row_range(spark, tables_dir, "train", 0, TRAINED_ROWS).select("filename").distinct()
+    flagged = (scored.join(trained.withColumn("seen", F.lit(True)), "filename", "left")
+               .withColumn("seen", F.coalesce("seen", F.lit(False))))
+    return metrics.compare_models(flagged, by=("seen",))
+
+
+def suspect_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels that all models contradict with one and the same reading, for annotators to check."""
+    return metrics.contradicted_labels(_wide(spark, tables_dir))
+
+
+def correct_to_known_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each prediction with the closest name that the label manifest holds for two images or more."""
+    names = known_names(manifest.cleaned_labels(spark, tables_dir))
+    return correct_names(drop_missing_predictions(_wide(spark, tables_dir)), names).select(
+        "filename", "model", "prediction", "corrected", "distance")

@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "inkframe",
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "inkframe",
                   extra: dict | None = None) -> SparkSession:
-    """A session configured the way the jobs expect (UTC, AQE, Arrow, no UI)."""
+    """A session configured the way the jobs expect (UTC, AQE, Arrow, no UI).
+
+    The number of shuffle partitions stays the cluster's own unless it is given.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -34,6 +36,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.driver.memory", "8g")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -77,17 +81,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def spread(df: DataFrame, scan: DataFrame) -> DataFrame:
-    """Spread ``df`` over the cluster before a Python stage when its source scan has too few splits.
-
-    ``scan`` is the plain table scan ``df`` derives from; its split count comes
-    from file metadata without running a job. A large table already arrives in
-    many splits and ``df`` is returned unchanged (no shuffle); a small one read
-    as a single split would otherwise run the whole Python stage in one task.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

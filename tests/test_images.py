@@ -242,3 +242,47 @@ def test_orphans_and_duplicates_match_brute_force(spark, request, which):
             by_bytes.setdefault(bytes(r["content"]), []).append(r["path"])
     want = {(p, len(g), min(g)) for g in by_bytes.values() if len(g) > 1 for p in g}
     assert set(map(tuple, Q.duplicate_scans(spark, tables).collect())) == want
+
+
+def test_pixel_jobs_return_each_files_own_result(spark, small_dir):
+    """Every image job against the kernels, which the tests above hold to brute force, on each file."""
+    files = spark.read.parquet(f"{small_dir}/word_images.parquet").collect()
+    gray = {}
+    for r in files:
+        split, name = r["path"].split("/")[-2:]
+        if name.lower().endswith((".png", ".gif", ".jpg")):
+            try:
+                gray[split, name] = decode_gray(r["content"])
+            except ImageError:
+                continue
+    assert gray
+    binary = {k: K.otsu_binarize(g)[1] for k, g in gray.items()}
+    wants = {
+        Q.otsu_binarize: binary,
+        Q.fit_canvas: {k: K.fit_canvas(b) for k, b in binary.items()},
+        Q.dilate_images: {k: K.max_filter(b) for k, b in binary.items()},
+        Q.resize_images: {k: K.resize_bilinear(g) for k, g in gray.items()},
+        Q.rotate_clockwise: {k: np.rot90(g, -1) for k, g in gray.items()},
+    }
+    for job, want in wants.items():
+        got = {(r["split"], r["filename"]): bytes(r["pixels"]) for r in job(spark, small_dir).collect()}
+        assert got == {k: px.tobytes() for k, px in want.items()}, job.__name__
+    boxes = sorted((r["split"], r["filename"], r["x"], r["y"], r["w"], r["h"]) for r in Q.ink_regions(spark, small_dir).collect())
+    assert boxes == sorted((*k, *map(int, box)) for k, b in binary.items() for box in K.ink_regions(b))
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_training_set_accounts_for_every_row(spark, request, which, tmp_path):
+    tables = request.getfixturevalue(which)
+    kept = Q.build_training_set(spark, tables, str(tmp_path / "out"))
+    rejects = spark.read.parquet(str(tmp_path / "out" / "rejects"))
+    counts = {(r["split"], r["reason"]): r["n"] for r in spark.read.parquet(str(tmp_path / "out" / "counts")).collect()}
+    n_rows = spark.read.parquet(f"{tables}/name_labels.parquet").where("split in ('train', 'validation')").count()
+    assert kept.count() + rejects.count() == n_rows == sum(counts.values())
+    images = {(r["split"], r["filename"]): r["pixels"] for r in Q.preprocessed_images(spark, tables).collect()}
+    for r in kept.collect():
+        assert r["pixels"] == images[r["split"], r["filename"]]
+        assert len(r["label_ids"]) == 24 and -1 not in r["label_ids"][:r["label_len"]] and r["input_len"] == 62
+    assert kept.select("split", "row_idx").distinct().count() == kept.count()
+    for r in rejects.where("reason in ('no_image', 'bad_image')").collect():
+        assert (r["split"], r["filename"]) not in images

@@ -171,3 +171,58 @@ def test_worst_predictions_break_ties_by_filename_then_prediction(spark):
     rows = [("rnn", "a.png", "B", "X", 0.5), ("rnn", "a.png", "A", "Y", 0.5), ("rnn", "b.png", "A", "A", 0.5)]
     scored = spark.createDataFrame(rows, "model string, filename string, identity string, prediction string, similarity double")
     assert [r.prediction for r in worst_predictions(scored, 3).orderBy("rank").collect()] == ["X", "Y", "A"]
+
+
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_names_are_corrected_to_the_closest_known_one(spark):
+    from inkframe.operators.names import correct_names, known_names
+    # made-up labels; EVE stands on one file only and is no known name
+    labels = [(f"{name}{i}", name) for name, n in (("ANNA", 3), ("ANNE", 2), ("HANNA", 2), ("BO", 2), ("ÅSA", 2), ("EVE", 1))
+              for i in range(n)] + [("EVE0", "EVE"), ("u1", "UNREADABLE"), ("u2", "UNREADABLE")]
+    known = known_names(spark.createDataFrame(labels, "filename string, identity string"))
+    counts = {r["name"]: r["n_files"] for r in known.collect()}
+    assert counts == {"ANNA": 3, "ANNE": 2, "HANNA": 2, "BO": 2, "ÅSA": 2}
+    texts = ["ANNA", "ANN", "HANN", "NNAA", "EVE", "", "B", "X", "ASA", "AN NE", "ANNA", "UNREADABL", "OB", "a"]
+    got = correct_names(spark.createDataFrame([(t,) for t in texts], "prediction string"), known).collect()
+    want = []
+    for t in texts:
+        best = min((_edits(t, n), -c, n) for n, c in counts.items())
+        want.append((t, best[2], best[0]) if t and best[0] <= 2 else (t, t, None))
+    assert sorted(((r["prediction"], r["corrected"], r["distance"]) for r in got), key=repr) == sorted(want, key=repr)
+
+
+def test_suspect_labels_need_three_equal_readings(spark, tmp_path):
+    # made-up predictions
+    rows = [("a", "ANNA", "ANNE", "ANNE", "ANNE")] * 2 + [("b", "BO", "BO", "BO", "BO"), ("c", "BO", "", "", ""),
+            ("d", "BO", "BA", "BA", None), ("e", "BO", "BA", "BA", "BE")]
+    spark.createDataFrame(rows, "filename string, identity string, crnn_predicted string, cnn_predicted string, "
+                          "rnn_predicted string").write.parquet(str(tmp_path / "recognized_names.parquet"))
+    from inkframe.plans import recognizers
+    got = recognizers.suspect_labels(spark, str(tmp_path)).collect()
+    assert [tuple(r)[:3] for r in got] == [("a", "ANNA", "ANNE")] and 0.8 < got[0]["similarity"] < 1
+
+
+def test_seen_and_unseen_rows_add_up(spark, small_dir):
+    from inkframe.plans import manifest, posteriors, recognizers
+    got = recognizers.seen_unseen_accuracy(spark, small_dir).collect()
+    seen = {r["filename"] for r in manifest.row_range(spark, small_dir).collect()}
+    want = {}
+    for r in recognizers._wide(spark, small_dir).collect():
+        for model in ("crnn", "cnn", "rnn"):
+            n, exact = want.get((model, r["filename"] in seen), (0, 0))
+            want[model, r["filename"] in seen] = n + 1, exact + ((r[f"{model}_predicted"] or "") == (r["identity"] or ""))
+    labels = posteriors.usable_labels(spark, small_dir).collect()
+    for r in posteriors.ctc_greedy_decode(spark, small_dir).collect():
+        for label in labels:
+            if label["filename"] == r["filename"]:
+                n, exact = want.get((r["model"], r["filename"] in seen), (0, 0))
+                want[r["model"], r["filename"] in seen] = n + 1, exact + (r["text"] == label["identity"])
+    assert {(r["model"], r["seen"]): (r["n_images"], round(r["word_pct"] * r["n_images"] / 100)) for r in got} == want

@@ -1,22 +1,8 @@
-"""Session helpers: spreading small inputs before Python stages, and the checkpoint folder."""
+"""Session helpers: work folders under the checkpoint folder."""
 
 from __future__ import annotations
 
-from inkframe.session import checkpoint_root, materialize, new_workspace, spread
-
-
-def test_spread_only_when_the_scan_has_few_splits(spark, tmp_path):
-    target = spark.sparkContext.defaultParallelism
-    spark.range(100).coalesce(1).write.parquet(str(tmp_path / "one"))
-    one = spark.read.parquet(str(tmp_path / "one"))
-    tracker = spark.sparkContext.statusTracker()
-    before = len(tracker.getJobIdsForGroup(None))
-    spread_one = spread(one, one)
-    assert len(tracker.getJobIdsForGroup(None)) == before  # deciding starts no job
-    assert spread_one.rdd.getNumPartitions() == target
-    spark.range(1000).repartition(target * 2).write.parquet(str(tmp_path / "many"))
-    many = spark.read.parquet(str(tmp_path / "many"))
-    assert spread(many, many) is many
+from inkframe.session import checkpoint_root, materialize, new_workspace
 
 
 def test_workspaces_are_fresh_and_under_the_checkpoint_folder(spark):

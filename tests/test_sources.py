@@ -58,3 +58,38 @@ def test_feature_cache_partitions_by_split(spark, tmp_path):
     assert sorted(n for n in os.listdir(tmp_path / "cache") if n.startswith("split=")) == ["split=train",
                                                                                      "split=validation"]
     assert back.where("split = 'train'").count() == 1
+
+
+def test_saved_predictions_with_other_headers(spark, tmp_path):
+    # made-up rows with quotes, commas, line breaks and texts that look like missing values
+    path = tmp_path / "saved.csv"
+    path.write_bytes(b',CNNPredicted,FILENAME,IDENTITY,CRNNPredicted,RNNPredicted\n'
+                     b'0," a, ""b""",x.png,NA,"two\r\nlines",\n1,\\,y.png,null,  ,nan\n')
+    got = files.read_predictions_csv(spark, str(path))
+    assert sorted(got.columns) == ["cnn_predicted", "crnn_predicted", "filename", "identity", "rnn_predicted"]
+    rows = got.select("filename", "identity", "crnn_predicted", "cnn_predicted", "rnn_predicted").collect()
+    assert sorted(map(tuple, rows)) == [("x.png", "NA", "two\r\nlines", ' a, "b"', None),
+                                        ("y.png", "null", "  ", "\\", "nan")]
+
+
+def test_scans_in_other_formats(spark, tmp_path):
+    folder = tmp_path / "scans" / "train"
+    folder.mkdir(parents=True)
+    img = np.zeros((40, 150), dtype=np.uint8)
+    img[:, 60:] = 200
+    (folder / "a.png").write_bytes(encode_gray(img))
+    (folder / "broken.png").write_bytes(encode_gray(img)[:20] + b"\x00" * 9)
+    jvm = spark._jvm
+    source = jvm.javax.imageio.ImageIO.read(jvm.java.io.File(str(folder / "a.png")))
+    for kind in ("jpg", "gif"):
+        assert jvm.javax.imageio.ImageIO.write(source, kind, jvm.java.io.File(str(folder / f"b.{kind}")))
+    scans = files.read_scans(spark, str(tmp_path / "scans")).collect()
+    found = {r["filename"]: r for r in scans}
+    assert sorted(found) == ["a.png", "b.gif", "b.jpg", "broken.png"]
+    assert found["broken.png"]["error"] and found["broken.png"]["pixels"] is None
+    for name in ("a.png", "b.gif", "b.jpg"):
+        row = found[name]
+        got = np.frombuffer(row["pixels"], dtype=np.uint8).reshape(row["height"], row["width"])
+        assert row["split"] == "train" and got.shape == img.shape and abs(got.astype(int) - img).mean() < 3
+    inputs = I.model_inputs(files.read_scans(spark, str(tmp_path / "scans"))).collect()
+    assert len(inputs) == 3 and all(len(r["pixels"]) == 64 * 256 for r in inputs)

@@ -9,7 +9,7 @@ labels) run the same cleaning plan.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkframe.alphabet import INPUT_LEN, MAX_LABEL_LEN
@@ -100,17 +100,24 @@ def conflicting_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.conflicting_labels(_read(spark, tables_dir))
 
 
+def _ranked(labels: DataFrame, n: int, descending: bool = False) -> DataFrame:
+    """The ``n`` first or last rows of each split with their ``place`` from 1; every task passes on ``n`` a split at most."""
+    order = [F.col(c).desc() if descending else F.col(c) for c in ("filename", "identity")]
+    return labels.withColumn("place", F.row_number().over(Window.partitionBy("split").orderBy(*order))).where(F.col("place") <= n)
+
+
 def first_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """Rows with ``row_idx < n`` of each cleaned split."""
-    return cleaned_manifest(spark, tables_dir).where(F.col("row_idx") < n)
+    return _ranked(cleaned_labels(spark, tables_dir), n).select(
+        "split", "filename", "identity", (F.col("place") - 1).cast("long").alias("row_idx"))
 
 
 def last_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The ``n`` rows with the largest ``row_idx`` of each cleaned split."""
-    cleaned = cleaned_manifest(spark, tables_dir)
-    sizes = cleaned.groupBy("split").agg(F.count(F.lit(1)).alias("_size"))
-    return (cleaned.join(sizes, "split").where(F.col("row_idx") >= F.col("_size") - n)
-            .select("split", "filename", "identity", "row_idx"))
+    labels = cleaned_labels(spark, tables_dir)
+    sizes = labels.groupBy("split").agg(F.count(F.lit(1)).alias("size"))
+    return _ranked(labels, n, descending=True).join(sizes, "split").select(
+        "split", "filename", "identity", (F.col("size") - F.col("place")).alias("row_idx"))
 
 
 def row_range(spark: SparkSession, tables_dir: str, split: str = "train", start: int = 0,

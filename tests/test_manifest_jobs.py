@@ -106,3 +106,11 @@ def test_label_round_trip(spark):
     assert by[""]["ids"] == [] and by[""]["text"] == ""
     assert by["O'NEIL-SMITH JR"]["text"] == "O'NEIL-SMITH JR"
     assert all(len(r["padded"]) == 24 for r in out)
+
+
+def test_first_rows_leave_each_task_before_the_shuffle(spark, small_dir):
+    from inkframe.plans import manifest
+    for job in (manifest.first_rows, manifest.last_rows):
+        plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        below = plan[plan.index("WindowGroupLimit"):]
+        assert "Exchange" in below and "WindowGroupLimit" in below[below.index("Exchange"):]

@@ -1,7 +1,7 @@
 """Vectorised word splitting and hashing over the UTF-8 bytes of an Arrow text column.
 
 Texts arrive from Spark as Arrow arrays; their bytes are read in place, without
-making Python strings. Documents are handled in chunks of about a megabyte, so a
+making Python strings. Documents are handled in chunks of about CHUNK_BYTES, so a
 task's memory depends on its longest text and not on its number of rows.
 """
 
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 BASE = 0xD1342543DE82EF95
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 

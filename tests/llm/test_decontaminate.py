@@ -33,6 +33,26 @@ def test_copies_are_found_and_clean_texts_are_not(spark, monkeypatch):
     assert {(r.doc_id, r.item_id) for r in found} == holds | {(None, 3), (902, 4)}
 
 
+def test_items_are_found_that_occur_only_edited(spark):
+    # Made-up words; no document holds an item unchanged.
+    edits = {
+        "sixth word changed": lambda k, w: ["new"] if k % 6 == 5 else [w],
+        "fifth word changed": lambda k, w: ["new"] if k % 5 == 4 else [w],
+        "third word changed": lambda k, w: ["new"] if k % 3 == 2 else [w],
+        "fifth word missing": lambda k, w: [] if k % 5 == 4 else [w],
+        "word added after each": lambda k, w: [w, "new"],
+    }
+    docs, items = [], []
+    for k, edit in enumerate(edits.values()):
+        for n in (15, 25, 59):
+            words = [f"w{k}x{n}x{j}" for j in range(n)]
+            items.append((len(items), " ".join(words)))
+            docs.append((len(docs), " ".join(["before"] * 40 + [x for j, w in enumerate(words) for x in edit(j, w)] + ["after"] * 40)))
+    found = find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                                 spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.first_word) for r in found} == {(k, k, 40) for k in range(len(items))}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b c d e")], "item_id long, text string")

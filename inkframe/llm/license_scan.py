@@ -84,14 +84,14 @@ LICENSES = [
     ("zpl", "(?:zpl|zope public)"),
 ]
 
-#: Ways to state a license: name, keyword that gates the rule, priority, pattern around the license's words.
+#: Ways to state a license: name, keyword that every text with a match holds, priority, pattern around the license's words.
 NOTICES = [
     ("tag", "spdx", 4, "spdx license identifier {}(?: only| or later)?"),
     ("grant", "licensed", 3, "(?:dual |re|sub)?licensed (?:to \\S+ )?(?:under|with|by) (?:the )?(?:terms of )?(?:the )?{}(?: public)?(?: licen[sc]e)?"),
     ("terms", "terms", 3, "(?:under|subject to|by) (?:the )?terms (?:and conditions )?of (?:the )?{}(?: public)?(?: licen[sc]e)?"),
-    ("release", "released", 3, "(?:released|distributed|published|available) under (?:the |an? )?{}(?: licen[sc]e)?"),
+    ("release", " under ", 3, "(?:released|distributed|published|available) under (?:the |an? )?{}(?: licen[sc]e)?"),
     ("title", "license", 2, "(?:the )?{} (?:public )?license(?: agreement)?"),
-    ("field", "license", 2, "licen[sc]e (?:is |type |name )?{}"),
+    ("field", "licen", 2, "licen[sc]e (?:is |type |name )?{}"),
 ]
 
 #: Signatures that name no single license.
@@ -99,7 +99,7 @@ GENERAL = [
     ("all-rights-reserved", "reserved", 1, "all rights reserved"),
     ("proprietary", "proprietary", 1, "proprietary and confidential"),
     ("public-domain", "domain", 1, "(?:in|into|to) the public domain"),
-    ("no-warranty", "warranty", 1, "(?:as is )?without (?:any )?warrant(?:y|ies) of any kind"),
+    ("no-warranty", "warrant", 1, "(?:as is )?without (?:any )?warrant(?:y|ies) of any kind"),
     ("permissive", "granted", 1, "permission is hereby granted free of charge"),
 ]
 

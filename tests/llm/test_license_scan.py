@@ -40,6 +40,32 @@ def test_notices_are_named_and_inner_ones_dropped(spark):
     assert {r.text: set(r.labels) for r in found} == cases
 
 
+def test_every_wording_of_a_notice_is_found(spark):
+    # Made-up notices, at least one for each alternative of each pattern.
+    mit = ["SPDX-License-Identifier: MIT", "SPDX-License-Identifier: MIT only", "SPDX-License-Identifier: MIT or later"]
+    mit += [f"{start} MIT" for start in (
+        "licensed under", "dual licensed under", "relicensed under", "sublicensed under", "licensed to you under", "licensed with", "licensed by",
+        "licensed under the", "licensed under terms of the", "under the terms of the", "subject to the terms of", "by the terms of",
+        "under terms and conditions of", "released under", "distributed under", "published under", "available under",
+        "distributed under the", "published under a", "available under an", "license:", "licence:", "license is", "licence is",
+        "license type:", "licence type:", "license name:", "licence name:")]
+    mit += [f"{start} MIT {end}" for start in ("licensed under the", "under the terms of the", "available under the") for end in ("license", "licence")]
+    mit += ["licensed under the MIT public licence", "under the terms of the MIT public licence"]
+    mit += ["MIT license", "the MIT license", "MIT public license", "MIT license agreement"]
+    cases = dict.fromkeys(mit, {"mit"}) | {
+        "Distributed under the GPL version 2": {"gpl-2"},
+        "all rights reserved": {"all-rights-reserved"},
+        "proprietary and confidential": {"proprietary"},
+        **dict.fromkeys(["in the public domain", "into the public domain", "to the public domain"], {"public-domain"}),
+        **dict.fromkeys([f"{start}without {some}{noun} of any kind" for start in ("", "as is, ") for some in ("", "any ")
+                         for noun in ("warranty", "warranties")], {"no-warranty"}),
+        "permission is hereby granted, free of charge": {"permissive"},
+    }
+    docs = spark.createDataFrame([(t,) for t in cases], "text string")
+    found = scan_licenses(docs).select("text", F.transform("licenses", lambda d: d["label"]).alias("labels")).collect()
+    assert {r.text: set(r.labels) for r in found} == cases
+
+
 def test_there_are_hundreds_of_rules_and_no_label_twice():
     rules = signature_rules()
     assert len(rules) > 300 and len({label for label, *_ in LICENSES}) == len(LICENSES)

@@ -2,8 +2,8 @@
 
 Documents are dealt into shards of bounded size by a hash, and every shard is packed on its
 own: longest document first, each into the bin with the least room that still fits and has
-no conflict. Open bins are ordered by the room they have left, and carry bitmaps of their
-sources and near-duplicate signatures; the search goes on from the tightest fit to the next
+no conflict. Open bins are ordered by the room they have left, and carry their sources and a
+bitmap of the groups of near copies they hold a document of; the search goes on from the tightest fit to the next
 until a compatible bin is found.
 """
 
@@ -12,36 +12,19 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkframe.llm.text_bytes import WHITE_SPACE, mix, shingles, text_chunks, word_hashes
+from inkframe.llm.ngram_join import group_similar
 
 SHARD_DOCS = 20_000
-#: Two documents with five-word shingles of Jaccard similarity s share one of n signatures with probability
-#: 1 - (1 - s) ** n: over 0.9999 from s = 0.8 on.
-SIGNATURES = 6
-#: Bits of a bin's bitmap of signatures; two that fall on one bit keep documents apart without need, never together.
-BITS = 4_096
-
-
-def signatures(texts: pa.Array) -> pa.Array:
-    """SIGNATURES minimum hashes of a text's five-word shingles; none for a text without words."""
-    out: list[np.ndarray] = []
-    counts = np.zeros(len(texts), np.int64)
-    for chunk in text_chunks(texts):
-        runs, doc = shingles(*word_hashes(chunk.lower(), WHITE_SPACE), 5)
-        if not len(runs):
-            continue
-        first = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]])
-        least = [np.minimum.reduceat(mix(runs + np.uint64(k << 40)), first) for k in range(SIGNATURES)]
-        counts[chunk.first + doc[first]] = SIGNATURES
-        out.append(np.column_stack(least).ravel())
-    values = np.concatenate(out).view(np.int64) if out else np.zeros(0, np.int64)
-    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)], pa.int32()), pa.array(values))
+
+
+def copy_groups(docs: DataFrame) -> DataFrame:
+    """(version, component_id) of the distinct texts linked with others; ``component_id`` is the group's smallest version."""
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    return group_similar(texts).where("doc_id != component_id").select("version", "component_id").distinct()
 
 
 class OpenBins:
@@ -75,15 +58,15 @@ def pack_shard(docs: pd.DataFrame, capacity: int, per_source: int) -> Iterator[t
     docs = docs.sort_values(["rest", "doc_id", "length"], ascending=[False, True, True], kind="stable")
     bins, used = OpenBins(), 0
     least = docs["rest"].min()
-    for row, length, rest, source, signs in zip(docs.index, docs["length"], docs["rest"], docs["source"], docs["signs"], strict=True):
+    # Only groups with several documents here need a bit.
+    shared = docs["copies"].where(docs["copies"].duplicated(keep=False))
+    for row, length, rest, source, group in zip(docs.index, docs["length"], docs["rest"], docs["source"], pd.factorize(shared)[0].tolist(), strict=True):
         for start in range(0, length - rest, capacity):
             yield row, used, start, capacity
             used += 1
         if not rest and length:
             continue
-        marks = 0
-        for s in signs:
-            marks |= 1 << int(s) % BITS
+        marks = 1 << group if group >= 0 else 0
         if (found := bins.take(rest, marks, source, per_source)) is None:
             found = capacity, used, 0, {}
             used += 1
@@ -101,15 +84,18 @@ def pack_best_fit(docs: DataFrame, capacity: int = 16_384, per_source: int = 4)
     ``shard`` and ``bin`` (together they name a training sequence), ``place`` (order in the
     bin, from 0), ``doc_id``, ``start`` and ``length`` (in characters of the text). A
     document longer than a bin fills bins of its own, and only its rest shares one. No bin
-    holds near copies, nor more than ``per_source`` (rests of) documents from one source;
+    holds two documents of one group of near copies (see ``group_similar``), nor more than ``per_source`` (rests of) documents from one source;
     a null source is a source. Null and empty texts take a place of length 0; repeated
     rows are packed as often as they come.
     """
     length = F.coalesce(F.length("text"), F.lit(0))
     items = docs.select(
         "doc_id", F.coalesce("source", F.lit("")).alias("source"), length.cast("long").alias("length"),
-        (length % capacity).cast("long").alias("rest"),
-        F.arrow_udf(signatures, "array<bigint>")(F.col("text")).alias("signs"))
+        (length % capacity).cast("long").alias("rest"), F.xxhash64("text").alias("version"),
+        F.coalesce(F.rlike("text", F.lit(r"[^ \t-\r]")), F.lit(False)).alias("has_words"))
+    group = F.when(F.col("has_words"), F.coalesce("component_id", "version"))
+    # As text, since numbers with nulls among them would reach pandas as inexact floats.
+    items = items.join(copy_groups(docs), "version", "left").withColumn("copies", group.cast("string")).drop("component_id", "has_words")
     shards = max(1, -(-docs.count() // SHARD_DOCS))
 
     def pack(shard: pd.DataFrame) -> pd.DataFrame:
@@ -119,6 +105,6 @@ def pack_best_fit(docs: DataFrame, capacity: int = 16_384, per_source: int = 4)
         out["place"] = out.groupby("bin").cumcount()
         return out[["shard", "bin", "place", "doc_id", "start", "length"]]
 
-    shard = F.pmod(F.xxhash64("doc_id", "length", "signs"), F.lit(shards))
+    shard = F.pmod(F.xxhash64("doc_id", "length", "version"), F.lit(shards))
     return items.withColumn("shard", shard).groupBy("shard").applyInPandas(
         pack, "shard long, bin long, place long, doc_id long, start long, length long")

@@ -29,3 +29,14 @@ def test_round_trip_and_conflicts(spark):
     full = out["length"].sum() / (1000 * len(out[["shard", "bin"]].drop_duplicates()))
     assert full > 0.85
     assert pack_best_fit(docs.limit(0)).count() == 0
+
+
+def test_no_bin_holds_two_documents_of_a_group_of_copies(spark):
+    # Each text shares most of its words with the next one, and none with those far on.
+    words = [f"w{k}" for k in range(1000)]
+    rows = [(k, " ".join(words[20 * k:20 * k + 300]), f"s{k}") for k in range(30)]
+    rows += [(None, rows[3][1], "x"), (None, rows[3][1], "y"), (100, "other words", "z"), (101, " ", "z"), (102, " ", "z")]
+    out = pack_best_fit(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
+    copies = out[out["doc_id"].isna() | (out["doc_id"] < 100)]
+    assert len(copies) == 32 and not copies.duplicated(["shard", "bin"]).any()
+    assert len(out[["shard", "bin"]].drop_duplicates()) == 32

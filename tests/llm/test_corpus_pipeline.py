@@ -23,3 +23,11 @@ def test_stages_drop_what_they_should(spark, tmp_path):
     size = packed.groupby("doc_id")["length"].sum()
     assert all(size[k] == len(rows[k][1]) for k in range(120) if k != 7)
     assert size[205] + size[7] < len(rows[-1][1]) + len(rows[7][1])
+
+
+def test_leaks_go_whatever_their_id(spark, tmp_path):
+    item = "one two three four five six"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, f"a {item} b"), (None, "clean"), (7, f"c {item}"), (7, "clean too"), (8, None)]
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert {tuple(r) for r in kept.collect()} == {(None, "clean"), (7, "clean too"), (8, None)}

@@ -122,10 +122,11 @@ def shingles(words: np.ndarray, doc: np.ndarray, n: int) -> tuple[np.ndarray, np
     total = np.zeros(len(words), np.uint64)
     same = np.ones(len(words), bool)
     for k in range(n):
+        left = max(0, len(words) - k)  # words with another one k places on
         here = np.zeros(len(words), bool)
-        here[:len(words) - k] = doc[k:] == doc[:len(words) - k]
+        here[:left] = doc[k:] == doc[:left]
         value = np.zeros(len(words), np.uint64)
-        value[:len(words) - k] = words[k:]
+        value[:left] = words[k:]
         total += np.where(here, value, np.uint64(k + 1)) * np.uint64(pow(BASE, k + 1, 1 << 64))
         same = here
     first = np.ones(len(words), bool)

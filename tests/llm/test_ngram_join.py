@@ -47,3 +47,9 @@ def test_no_texts(spark):
     docs = spark.createDataFrame([(3, None)], "doc_id long, text string")
     assert [tuple(r) for r in group_similar(docs).drop("version").collect()] == [(3, 0, 3)]
     assert group_similar(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("text", ["hello world", "one", "one two three", "one two three four"])
+def test_a_single_short_text(spark, text):
+    docs = spark.createDataFrame([(3, text)], "doc_id long, text string")
+    assert [tuple(r) for r in group_similar(docs).drop("version").collect()] == [(3, 1, 3)]

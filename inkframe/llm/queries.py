@@ -11,16 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkframe.llm.decontaminate import find_benchmark_items
+from inkframe.llm.hard_negatives import mine_hard_negatives
 from inkframe.llm.language_id import identify_languages, learn_languages
 from inkframe.llm.license_scan import scan_licenses
 from inkframe.llm.ngram_join import group_similar
 from inkframe.llm.packing import pack_best_fit
+from inkframe.llm.secret_scan import RULES, find_secrets
 from inkframe.llm.suffix_dedup import remove_repeated_passages
 from inkframe.llm.token_counts import count_tokens
 from inkframe.llm.topk_search import exact_top_k, is_finite, quantize
 from inkframe.llm.toxicity import learn_chain, score_toxicity
 from inkframe.llm.url_rules import apply_url_rules
-from inkframe.session import materialize, read_table
+from inkframe.llm.vector_codes import encode_vectors, learn_codebooks
+from inkframe.session import materialize, new_workspace, read_table
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
@@ -96,3 +99,38 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without passages of 100 bytes that stand earlier in the corpus."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return remove_repeated_passages(docs, keep_text=False).drop("kept")
+
+
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Rows of another label that every hundredth vector nearly takes for its own, for each of its five best matches."""
+    rows = embeddings.where(is_finite(F.col("embedding"))).select(
+        F.monotonically_increasing_id().alias("row"), F.col("vec_id").alias("id"), "label", quantize(F.col("embedding")).alias("weights"))
+    found = mine_hard_negatives(materialize(rows.dropna()), F.col("id") % 100 == 0)
+    return found.withColumn("rank", F.col("rank").cast("int"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str, ledger: str | None = None) -> DataFrame:
+    """Credentials in every document: counts of the basic kinds, a digest of their places, and the spans of all kinds.
+
+    With the ``ledger`` of an earlier scan only new texts are read.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = find_secrets(docs, ledger or f"{new_workspace(spark, 'document_secrets')}/ledger")
+    basic = [rule.name for rule in RULES[:3]]
+    spans = lambda all_of: F.array_join(F.transform(all_of, lambda f: F.concat_ws(":", f["rule"], f["start"], f["end"])), ",")
+    count = lambda kind: F.size(F.filter("findings", lambda f: f["rule"] == kind)).cast("long")
+    return found.select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in basic],
+        F.sha2(spans(F.filter("findings", lambda f: f["rule"].isin(basic))), 256).alias("base_sha256"),
+        spans(F.col("findings")).alias("spans"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as 16 codebook numbers, with its error and that of all vectors of its label."""
+    table = read_table(spark, tables_dir, "embeddings").where(is_finite(F.col("embedding")) & F.col("vec_id").isNotNull())
+    vectors = materialize(table.select(F.struct("vec_id", "label").alias("id"), quantize(F.col("embedding")).alias("weights")))
+    books = learn_codebooks(vectors)
+    coded = materialize(encode_vectors(vectors, books).select("id.*", "code", "error"))
+    totals = coded.groupBy(F.col("label").alias("own")).agg(F.sum("error").alias("label_error"))
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("own"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkframe.operators import pen
+from inkframe.operators import drawings, pen
 from inkframe.session import new_workspace, read_table
 
 COLUMNS = ("event_id", "canvas_id", "seq", "ts", "kind", "x", "y", "eraser", "pen_width")
@@ -46,3 +46,8 @@ def surviving_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def canvas_session_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per canvas activity summary."""
     return pen.session_stats(read_events(spark, tables_dir))
+
+
+def render_drawings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each canvas as it stood at every predict event, as the image that a recogniser reads."""
+    return drawings.render(read_events(spark, tables_dir))

@@ -1,20 +1,17 @@
 """Structured Streaming jobs over arriving pen events.
 
-Both jobs keep their cross-batch state in tables under the job's folder,
-not in executor memory, so a canvas or key that holds a large share of all
-events never has to fit in one task:
-
-- ``ledger``: every distinct event seen so far, partitioned by event day and
-  micro-batch. A batch keeps only events whose id is not in the ledger yet
-  (copies of an event share its day, so the lookup reads only the folders of
-  the batch's days),
-  then writes them to its own ``batch_id`` partition. Rewriting a batch after
-  a restart overwrites that partition, so replays add nothing twice.
-- ``versions``: the recomputed result for the keys a batch touched, tagged
-  with the batch id. The current result takes each key's latest version.
-
-Late events of any age are applied: touched keys are recomputed from the
-ledger with the batch operators, so the streamed result equals the batch one.
+Events may arrive twice, and after any number of later events of their canvas; all are applied,
+and the streamed result equals the batch one.
+
+- Surviving segments and drawings keep each canvas in the state store
+  (:mod:`inkframe.streaming.canvas_state`), so that a batch replays only what its events change.
+- Activity windows keep a ``ledger`` of every distinct event, partitioned by event day and
+  micro-batch. A batch keeps only events whose id is not in the ledger yet (copies of an event
+  share its day, so the lookup reads only the folders of the batch's days), then writes them to
+  its own ``batch_id`` partition. Touched windows are counted again from the ledger.
+
+Results are written as ``versions``, tagged with the batch id; the current result takes each
+key's latest version. A batch repeated after a restart overwrites what it wrote before.
 """
 
 from __future__ import annotations
@@ -28,10 +25,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from inkframe.operators import pen
 from inkframe.session import new_workspace
+from inkframe.streaming.canvas_state import BLOCK_EVENTS, CanvasProcessor, Drawings, Survivors
 
 PEN_SCHEMA = ("event_id bigint, canvas_id bigint, seq bigint, ts timestamp, kind string, x int, y int, "
               "eraser boolean, pen_width int")
 WINDOW = "10 minutes"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_pen_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -90,17 +90,6 @@ def current(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
     return versions.join(latest, [*keys, "batch_id"]).drop("batch_id")
 
 
-def _replay_batch(folder: str, block: int) -> Callable[[DataFrame, int], None]:
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = _ledger_append(batch, batch_id, folder)
-        touched = fresh.select("canvas_id").distinct()
-        events = _ledger(spark, folder, batch_id).join(touched, "canvas_id", "left_semi")
-        _write_version(pen.surviving_segments(events, block), batch_id, folder)
-        _write_touched(folder, batch_id, touched)
-    return run
-
-
 def _windows_batch(folder: str) -> Callable[[DataFrame, int], None]:
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -126,12 +115,36 @@ def window_counts(events: DataFrame) -> DataFrame:
         F.count(F.when(k == "predict", 1)).alias("n_predicts"))
 
 
-def start_replay(stream: DataFrame, folder: str, block: int = pen.DEFAULT_BLOCK,
-                 available_now: bool = True) -> StreamingQuery:
+def _start_keyed(stream: DataFrame, folder: str, processor: CanvasProcessor, available_now: bool) -> StreamingQuery:
+    """Run a canvas processor over the stream and write the rows that each batch changes."""
+    spark = stream.sparkSession
+    changed = stream.groupBy("canvas_id").transformWithState(processor, processor.SCHEMA, "Update", "None")
+    writer = (changed.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
+              .foreachBatch(lambda batch, batch_id: _write_version(batch, batch_id, folder)))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)  # read when the query starts
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
+
+
+def _latest(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
+    """The last written row of each key."""
+    versions = spark.read.parquet(f"{folder}/versions")
+    return versions.join(versions.groupBy(*keys).agg(F.max("batch_id").alias("batch_id")), [*keys, "batch_id"])
+
+
+def start_replay(stream: DataFrame, folder: str, available_now: bool = True, block_events: int = BLOCK_EVENTS) -> StreamingQuery:
     """Start the surviving-segments stream; state and output live under ``folder``."""
-    writer = (stream.writeStream.foreachBatch(_replay_batch(folder, block))
-              .option("checkpointLocation", f"{folder}/checkpoint"))
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return _start_keyed(stream, folder, Survivors(block_events), available_now)
+
+
+def start_drawings(stream: DataFrame, folder: str, available_now: bool = True, block_events: int = BLOCK_EVENTS) -> StreamingQuery:
+    """Start the stream of drawings at predict events; state and output live under ``folder``."""
+    return _start_keyed(stream, folder, Drawings(block_events), available_now)
 
 
 def start_windows(stream: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:
@@ -143,8 +156,13 @@ def start_windows(stream: DataFrame, folder: str, available_now: bool = True) ->
 
 def surviving_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Current surviving segments written by :func:`start_replay`."""
-    return current(spark, folder, ["canvas_id"]).select(
-        "canvas_id", "seq", "x0", "y0", "x1", "y1", "eraser", "width")
+    rows = _latest(spark, folder, ["canvas_id", "block"]).select("canvas_id", F.explode("segments").alias("s"))
+    return rows.select("canvas_id", *[f"s.{c}" for c in ("seq", "x0", "y0", "x1", "y1", "eraser", "width")])
+
+
+def drawings(spark: SparkSession, folder: str) -> DataFrame:
+    """Current drawings written by :func:`start_drawings`, one for each predict event so far."""
+    return _latest(spark, folder, ["event_id"]).select("event_id", "canvas_id", "seq", "n_segments", "pixels")
 
 
 def activity_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,3 +183,10 @@ def pen_activity_windows(spark: SparkSession, tables_dir: str, folder: str | Non
     out = folder or new_workspace(spark, "pen_activity_windows")
     start_windows(read_pen_stream(spark, tables_dir, "pen_events.parquet"), out).awaitTermination()
     return activity_windows(spark, out)
+
+
+def render_drawings_stream(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Stream the pen event table through the drawing job until caught up; return its result."""
+    out = folder or new_workspace(spark, "render_drawings_stream")
+    start_drawings(read_pen_stream(spark, tables_dir, "pen_events.parquet"), out).awaitTermination()
+    return drawings(spark, out)

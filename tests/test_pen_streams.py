@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
 from conftest import assert_same_rows, duck
-from inkframe.operators import pen
+from inkframe.operators import drawings, pen
 from inkframe.plans import pen as P
 from inkframe.plans import pen_sql as S
+from inkframe.streaming import canvas_state
 from inkframe.streaming import pen_streams as PS
 
 
@@ -42,15 +44,23 @@ def _run_in_two_sittings(spark, tables, tmp_path, start):
     return out
 
 
-@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_replay_stream_equals_batch(spark, request, which, tmp_path):
+@pytest.mark.parametrize("which, block", [("small_dir", 7), ("odd_dir", canvas_state.BLOCK_EVENTS), ("odd_dir", 100)])
+def test_replay_stream_equals_batch(spark, request, which, block, tmp_path):
     tables = request.getfixturevalue(which)
-    out = _run_in_two_sittings(spark, tables, tmp_path, lambda s, f: PS.start_replay(s, f, block=5))
+    out = _run_in_two_sittings(spark, tables, tmp_path, partial(PS.start_replay, block_events=block))
     got = PS.surviving_segments(spark, out)
     want = pen.surviving_segments(P.read_events(spark, tables))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+@pytest.mark.parametrize("which, block", [("small_dir", 7), ("odd_dir", 100)])
+def test_drawing_stream_equals_batch(spark, request, which, block, tmp_path):
+    tables = request.getfixturevalue(which)
+    out = _run_in_two_sittings(spark, tables, tmp_path, partial(PS.start_drawings, block_events=block))
+    rows = lambda df: sorted((r[0], r[1], r[2], r[3], bytes(r[4])) for r in df.collect())
+    assert rows(PS.drawings(spark, out)) == rows(drawings.render(P.read_events(spark, tables)))
+
+
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_window_stream_matches_reference_sql(spark, request, which, tmp_path):
     tables = request.getfixturevalue(which)

@@ -52,7 +52,9 @@ def blocks_of(events: DataFrame, size: int = BLOCK_EVENTS, piece: int = PIECE) -
     events = events.join(later, ["canvas_id", "piece"], "left").select(
         "canvas_id", F.coalesce("block", F.lit(0)).alias("block"), "seq", "event_id", "kind", "x", "y", width.alias("width"),
         F.when(F.col("eraser"), ERASER).otherwise(PEN).alias("ink"))
-    return events.repartition(*KEY).dropDuplicates([*KEY, "event_id"])
+    # With their number given, small partitions stay apart: painting takes long for the bytes it reads.
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return events.repartition(tasks, *KEY).dropDuplicates([*KEY, "event_id"])
 
 
 def chained_blocks(events: DataFrame) -> DataFrame:

@@ -1,10 +1,9 @@
 """Decode PNG bytes into an 8-bit gray pixel grid with NumPy and zlib.
 
-Handles 8-bit gray, gray+alpha, RGB, RGBA and palette images without
-interlacing, and all five row filters. Colour becomes gray as
-round(0.299 R + 0.587 G + 0.114 B), halves up, computed in integers; alpha is
-ignored. Anything else (empty, truncated, not a PNG, other bit depths,
-interlaced) raises :class:`ImageError` with a short reason.
+Handles all bit depths, colour types and row filters, with and without interlacing. 16-bit
+samples keep their high byte, and those of fewer than 8 bits are stretched to 0-255. Colour
+becomes gray as round(0.299 R + 0.587 G + 0.114 B), halves up, computed in integers; alpha is
+ignored. Anything else (empty, truncated, not a PNG) raises :class:`ImageError` with a short reason.
 """
 
 from __future__ import annotations
@@ -16,6 +15,9 @@ import numpy as np
 
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+DEPTHS = {0: (1, 2, 4, 8, 16), 2: (8, 16), 3: (1, 2, 4, 8), 4: (8, 16), 6: (8, 16)}
+#: First column, first row, column step and row step of each pass of an interlaced image.
+PASSES = ((0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2))
 
 
 class ImageError(ValueError):
@@ -83,6 +85,20 @@ def _unfilter(raw: bytes, height: int, stride: int, bpp: int) -> np.ndarray:
     return out
 
 
+def _samples(raw: bytes, at: int, shape: tuple[int, int, int], depth: int, stretch: bool) -> tuple[np.ndarray, int]:
+    """The samples of one image or pass that begins at byte ``at``, as 8 bits each, and where it ends."""
+    height, width, channels = shape
+    stride = -(-width * channels * depth // 8)
+    rows = _unfilter(raw[at:at + height * (stride + 1)], height, stride, max(1, channels * depth // 8))
+    if depth == 16:
+        rows = rows[:, ::2]
+    elif depth < 8:
+        bits = np.unpackbits(rows, axis=1).reshape(height, -1, depth)
+        rows = (bits << np.arange(depth - 1, -1, -1, dtype=np.uint8)).sum(axis=2, dtype=np.uint8)[:, :width]
+        rows = rows * np.uint8(255 // (2 ** depth - 1)) if stretch else rows
+    return rows.reshape(shape), at + height * (stride + 1)
+
+
 def decode_gray(data: bytes | None) -> np.ndarray:
     """The image as a ``height x width`` uint8 array of gray levels; ImageError for anything malformed."""
     try:
@@ -107,14 +123,17 @@ def _decode(data: bytes | None) -> np.ndarray:
     if header is None:
         raise ImageError("no header")
     width, height, depth, colour, _, _, interlace = header
-    if depth != 8 or colour not in CHANNELS or interlace != 0 or width == 0 or height == 0:
-        raise ImageError("unsupported format")
+    if depth not in DEPTHS.get(colour, ()) or interlace > 1 or width == 0 or height == 0:
+        raise ImageError("bad header")
     try:
         raw = zlib.decompress(b"".join(idat))
     except zlib.error as err:
         raise ImageError("corrupt data") from err
-    bpp = CHANNELS[colour]
-    px = _unfilter(raw, height, width * bpp, bpp).reshape(height, width, bpp)
+    px, at = np.zeros((height, width, CHANNELS[colour]), np.uint8), 0
+    for x, y, across, down in PASSES if interlace else ((0, 0, 1, 1),):
+        part = px[y::down, x::across]
+        if part.size:
+            part[:], at = _samples(raw, at, part.shape, depth, stretch=colour != 3)
     if colour == 3:
         if palette is None or int(px.max()) >= len(palette):
             raise ImageError("bad palette")

@@ -18,7 +18,8 @@ from pyspark.sql.types import (ArrayType, BinaryType, FloatType, IntegerType, Lo
                                StructField, StructType)
 
 from inkframe.imaging import kernels as K
-from inkframe.imaging.png import ImageError, decode_gray, to_gray
+from inkframe.imaging.png import ImageError, decode_gray, encode_gray, to_gray
+from inkframe.session import new_workspace
 
 ACCEPTED_EXTENSIONS = ("png", "gif", "jpg")
 
@@ -85,6 +86,35 @@ def gray_scans(listed: DataFrame) -> DataFrame:
     return listed.select("path", "split", "filename", *size, pixels, error)
 
 
+@pandas_udf(BinaryType())
+def _as_png(height: pd.Series, width: pd.Series, pixels: pd.Series) -> pd.Series:
+    return pd.Series([None if px is None else encode_gray(_img(int(h), int(w), px)) for h, w, px in zip(height, width, pixels)], dtype="object")
+
+
+def as_png(listed: DataFrame) -> DataFrame:
+    """The same files with the ``content`` of each JPEG and GIF (first frame) as a gray PNG; what does not decode stays.
+
+    The bytes tell the format, not the name. Spark decodes JPEG and GIF from files alone, so their
+    bytes are written to the shared checkpoint folder, one file for each distinct content. Listings
+    without such files are read once more for their formats and are otherwise left as they are.
+    """
+    spark = listed.sparkSession
+    start = F.substring("content", 1, 4)
+    other = F.coalesce(start.startswith(F.lit(b"\xff\xd8\xff")) | (start == F.lit(b"GIF8")), F.lit(False))
+    files = listed.where(other).withColumn("digest", F.concat(F.lit("sha-"), F.sha2("content", 256)))
+    if files.isEmpty():
+        return listed
+    folder = new_workspace(spark, "scans")
+    # Written as text, bytes stay as they are; a line break follows, which image formats ignore.
+    distinct = files.select("digest", F.col("content").cast("string").alias("value")).dropDuplicates(["digest"])
+    distinct.write.partitionBy("digest").text(folder)
+    read = spark.read.format("image").options(dropInvalid=True, ignoreCorruptFiles=True).load(folder)
+    gray = read.select("digest", "image.height", "image.width", _gray("image.height", "image.width", "image.nChannels", "image.data").alias("pixels"))
+    gray = gray.select("digest", _as_png("height", "width", "pixels").alias("png"))
+    files = files.join(gray, "digest", "left").withColumn("content", F.coalesce("png", "content"))
+    return listed.where(~other).unionByName(files.select(listed.columns))
+
+
 def model_inputs(decoded: DataFrame) -> DataFrame:
     """Decoded images as :func:`preprocess` makes them from files: 256 rows of 64 bytes each."""
     return rotate_clockwise(fit_canvas(otsu_binarize(decoded.where(F.col("error").isNull()).drop("error"))))

@@ -30,10 +30,9 @@ def list_image_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _accepted_narrow(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted files with their bytes; the name test runs in the scan's own stage."""
-    files = _files(spark, tables_dir, with_content=True)
-    listed = I.list_files(files.withColumnRenamed("content", "_c"))
-    return listed.where("accepted").select("path", "split", "filename", F.col("_c").alias("content"))
+    """Accepted files with their bytes, JPEG and GIF as PNG; the name test runs in the scan's own stage."""
+    listed = I.list_files(_files(spark, tables_dir, with_content=True)).where("accepted")
+    return I.as_png(listed.select("path", "split", "filename", "content"))
 
 
 def decoded_images(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -105,6 +105,22 @@ def text_chunks(texts: pa.Array) -> Iterator[Chunk]:
         at = to
 
 
+def cut_long(chunk: Chunk, size: int = CHUNK_BYTES) -> Iterator[Chunk]:
+    """The chunk itself or, if it is one long document, pieces of it of about ``size`` bytes.
+
+    They begin at white space or, where there is none for long, at any character.
+    """
+    at, end = 0, len(chunk.data)
+    while len(chunk) == 1 and end - at > 2 * size:
+        ahead = chunk.data[at + size:at + size + 4096]
+        stops = np.flatnonzero(WHITE_SPACE[ahead])
+        stops = stops if len(stops) else np.flatnonzero((ahead & 0xC0) != 0x80)
+        to = at + size + (int(stops[0]) if len(stops) else 0)
+        yield Chunk(chunk.first, chunk.data[at:to], np.array([0, to - at]))
+        at = to
+    yield Chunk(chunk.first, chunk.data[at:], np.array([0, end - at])) if at else chunk
+
+
 def word_hashes(chunk: Chunk, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and document of every word of a chunk, in order."""
     begin, end, doc = chunk.words(separators)

@@ -82,7 +82,8 @@ def pack_best_fit(docs: DataFrame, capacity: int = 16_384, per_source: int = 4)
 
     ``docs`` has ``doc_id``, ``text`` and ``source``. Returns one row for each piece:
     ``shard`` and ``bin`` (together they name a training sequence), ``place`` (order in the
-    bin, from 0), ``doc_id``, ``start`` and ``length`` (in characters of the text). A
+    bin, from 0), ``doc_id``, ``start`` and ``length`` (in characters of the text), and ``version``,
+    the ``xxhash64`` of the text, by which a piece finds its text whatever the ids are. A
     document longer than a bin fills bins of its own, and only its rest shares one. No bin
     holds two documents of one group of near copies (see ``group_similar``), nor more than ``per_source`` (rests of) documents from one source;
     a null source is a source. Null and empty texts take a place of length 0; repeated
@@ -102,9 +103,10 @@ def pack_best_fit(docs: DataFrame, capacity: int = 16_384, per_source: int = 4)
         shard = shard.reset_index(drop=True)
         out = pd.DataFrame(pack_shard(shard, capacity, per_source), columns=["row", "bin", "start", "length"])
         out["doc_id"], out["shard"] = shard["doc_id"].astype("Int64").array[out["row"]], shard["shard"].iloc[0]
+        out["version"] = shard["version"].array[out["row"]]
         out["place"] = out.groupby("bin").cumcount()
-        return out[["shard", "bin", "place", "doc_id", "start", "length"]]
+        return out[["shard", "bin", "place", "doc_id", "start", "length", "version"]]
 
     shard = F.pmod(F.xxhash64("doc_id", "length", "version"), F.lit(shards))
     return items.withColumn("shard", shard).groupBy("shard").applyInPandas(
-        pack, "shard long, bin long, place long, doc_id long, start long, length long")
+        pack, "shard long, bin long, place long, doc_id long, start long, length long, version long")

@@ -65,7 +65,7 @@ def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: s
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into training sequences."""
-    return pack_best_fit(read_table(spark, tables_dir, "documents"))
+    return pack_best_fit(read_table(spark, tables_dir, "documents")).drop("version")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

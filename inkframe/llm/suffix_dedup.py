@@ -146,8 +146,8 @@ def without_spans(batches: Iterator[pa.RecordBatch], keep_text: bool) -> Iterato
     for batch in batches:
         version, spans = batch.column("version").to_pylist(), batch.column("spans").to_pylist()
         rows: list[tuple] = []
-        for text, own, cuts in zip(batch.column("text").to_pylist(), version, spans, strict=True):
-            data, kept, at, removed, runs = (text or "").encode(), [], 0, 0, 0
+        for text, own, cuts in zip(batch.column("text").cast(pa.binary()).to_pylist(), version, spans, strict=True):
+            data, kept, at, removed, runs = text or b"", [], 0, 0, 0
             for begin, end in sorted((s["begin"], s["end"]) for s in cuts or () if s["version"] == own):
                 if begin > at or not runs:
                     kept.append(data[at:begin])
@@ -173,11 +173,12 @@ def remove_repeated_passages(docs: DataFrame, keep_text: bool = True) -> DataFra
     a smaller id, or earlier in the same one. Spans are the maximal runs removed, and ``kept`` is
     the text without them (null unless ``keep_text``; characters cut in two are left out of it,
     not of the hash). A null text is empty. Rows that share an id count as versions of one
-    document, and a null id as the largest one. ``text`` is dropped, and columns named as the new ones are replaced.
+    document. Texts without an id come after all others, in an order of their own. ``text`` is dropped, and columns named as the new ones are replaced.
     """
     new = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
     others = [c for c in docs.columns if c not in ("text", *new)]
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("_id"), F.xxhash64("text").alias("version"), "text", *others)
+    nameless = F.lit((1 << 63) - 1) - F.pmod(F.xxhash64("text"), F.lit(1 << 60))
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), nameless).alias("_id"), F.xxhash64("text").alias("version"), "text", *others)
     total = docs.agg(F.coalesce(F.sum(F.octet_length("text").cast("long")), F.lit(0)).alias("n")).first().n
     found = docs.select(F.col("_id").alias("doc_id"), "text").mapInArrow(anchors, "anchor long, segment long, doc_id long, start int")
     alike, equal = Window.partitionBy("anchor"), Window.partitionBy("anchor", "segment")

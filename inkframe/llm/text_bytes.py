@@ -7,6 +7,7 @@ task's memory depends on its longest text and not on its number of rows.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 1 << 18
+TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)
 BASE = 0xD1342543DE82EF95
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -87,6 +89,13 @@ def span_hash(sums: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarra
     return mix((sums[end] - sums[begin]) * powers(BASE_INVERSE, len(sums))[begin])
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, where its C library can; workers live on from one job to the next."""
+    pa.default_memory_pool().release_unused()
+    if TRIM:
+        TRIM(0)
+
+
 def text_chunks(texts: pa.Array) -> Iterator[Chunk]:
     """The documents of an Arrow text column, null as empty, in chunks of about CHUNK_BYTES."""
     if texts.null_count:
@@ -103,6 +112,7 @@ def text_chunks(texts: pa.Array) -> Iterator[Chunk]:
         to = min(to, len(texts))
         yield Chunk(at, data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at])
         at = to
+    release_memory()
 
 
 def cut_long(chunk: Chunk, size: int = CHUNK_BYTES) -> Iterator[Chunk]:

@@ -100,11 +100,12 @@ def best_limit(p: np.ndarray, y: np.ndarray) -> float:
 def learn_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str]) -> Chain:
     """Learn the categories, in this order, from ``labels``: ``doc_id`` and a 0 or 1 for each category.
 
-    Rows with a null are left out; of repeated ids the highest label counts. Without any
+    Rows with a null, and those without a text in ``docs``, are left out; of repeated ids the highest label counts. Without any
     labelled text, every probability is one half and no category is ever found.
     """
     categories = list(categories)
     labels = labels.select("doc_id", *categories).dropna().groupBy("doc_id").agg(*(F.max(c).cast("int").alias(c) for c in categories))
+    labels = labels.join(docs.where("text is not null").select("doc_id"), "doc_id", "left_semi")
     sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS).toArrow().to_pandas().set_index("doc_id")
     spark = docs.sparkSession
     chosen = F.broadcast(spark.createDataFrame(sample.reset_index(), labels.schema))

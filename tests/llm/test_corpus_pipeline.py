@@ -20,6 +20,8 @@ def test_stages_drop_what_they_should(spark, tmp_path):
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path)).toPandas()
     assert set(packed["doc_id"]) == {*range(120), 205}
+    pieces = packed.sort_values("start").groupby("doc_id")["text"].agg("".join)
+    assert all(pieces[k] == rows[k][1] for k in range(120) if k != 7)
     size = packed.groupby("doc_id")["length"].sum()
     assert all(size[k] == len(rows[k][1]) for k in range(120) if k != 7)
     assert size[205] + size[7] < len(rows[-1][1]) + len(rows[7][1])

@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from inkframe.llm import suffix_dedup
 from inkframe.llm.suffix_array import suffix_array
@@ -53,3 +54,13 @@ def test_every_repeated_byte_goes(spark, monkeypatch):
     found = remove_repeated_passages(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256").collect()
     assert sorted(map(tuple, found)) == by_search(rows)
     assert remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_broken_text_and_missing_ids(spark):
+    passage = bytes(range(33, 127)) + b"\xff\xfe and some more"
+    rows = [(None, passage + b" %d" % k) for k in range(40)] + [(5, passage), (6, b"\xe9")]
+    docs = spark.createDataFrame(rows, "doc_id long, raw binary").select("doc_id", F.col("raw").cast("string").alias("text"))
+    found = remove_repeated_passages(docs, keep_text=False).collect()
+    # Only the document with an id keeps the passage; of the others the last bytes stay.
+    assert sorted(r.n_bytes - r.n_removed for r in found if r.doc_id is None)[-1] <= 15
+    assert {r.doc_id: r.n_removed for r in found if r.doc_id} == {5: 0, 6: 0}

@@ -29,3 +29,10 @@ def test_without_labels_nothing_is_found(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     row = score_toxicity(docs, learn_chain(docs, labels, ["toxic"])).first()
     assert (row.toxic, row.toxic_score) == (False, 0.5)
+
+
+def test_labels_without_a_text_teach_nothing(spark):
+    docs = spark.createDataFrame([(k, None if k < 50 else "a harmless note") for k in range(60)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, 1) for k in [*range(50), *range(100, 200)]], "doc_id long, toxic int")
+    found = score_toxicity(docs, learn_chain(docs, labels, ["toxic"])).collect()
+    assert not any(r.toxic for r in found) and {r.toxic_score for r in found} == {0.5}

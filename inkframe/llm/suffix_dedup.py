@@ -177,8 +177,10 @@ def remove_repeated_passages(docs: DataFrame, keep_text: bool = True) -> DataFra
     """
     new = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
     others = [c for c in docs.columns if c not in ("text", *new)]
-    nameless = F.lit((1 << 63) - 1) - F.pmod(F.xxhash64("text"), F.lit(1 << 60))
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), nameless).alias("_id"), F.xxhash64("text").alias("version"), "text", *others)
+    # The last value is never taken. With it Spark knows that no key is null, and both joins below can share a shuffle.
+    last = F.lit((1 << 63) - 1)
+    nameless = last - F.pmod(F.xxhash64("text"), F.lit(1 << 60))
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), nameless, last).alias("_id"), F.xxhash64("text").alias("version"), "text", *others)
     total = docs.agg(F.coalesce(F.sum(F.octet_length("text").cast("long")), F.lit(0)).alias("n")).first().n
     found = docs.select(F.col("_id").alias("doc_id"), "text").mapInArrow(anchors, "anchor long, segment long, doc_id long, start int")
     alike, equal = Window.partitionBy("anchor"), Window.partitionBy("anchor", "segment")

@@ -90,10 +90,29 @@ NOTICES = [
     ("grant", "licensed", 3, "(?:dual |re|sub)?licensed (?:to \\S+ )?(?:under|with|by) (?:the )?(?:terms of )?(?:the )?{}(?: public)?(?: licen[sc]e)?"),
     ("terms", "terms", 3, "(?:under|subject to|by) (?:the )?terms (?:and conditions )?of (?:the )?{}(?: public)?(?: licen[sc]e)?"),
     ("release", " under ", 3, "(?:released|distributed|published|available) under (?:the |an? )?{}(?: licen[sc]e)?"),
-    ("title", "license", 2, "(?:the )?{} (?:public )?license(?: agreement)?"),
+    ("title", "licen", 2, "(?:the )?{} (?:public )?licen[sc]e(?: agreement)?"),
     ("field", "licen", 2, "licen[sc]e (?:is |type |name )?{}"),
 ]
 
+#: Opening words of license texts and headers, and licenses named without a version.
+TEXTS = [
+    ("agpl-3", "affero", 2, "gnu affero general public license(?: as published by the free software foundation either)? version 3"),
+    ("bsd", "redistribution", 2, "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd", "bsd", 1, "bsd (?:style )?licen[sc]e"),
+    ("bsl-1", "granted", 2, "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("gpl", "general public", 1, "gnu general public licen[sc]e"),
+    ("gpl", "gpl", 1, "(?:under|licen[sc]e) (?:the )?(?:gnu )?gpl"),
+    ("gpl-2", "general public", 2, "gnu general public license(?: as published by the free software foundation either)? version 2"),
+    ("gpl-3", "general public", 2, "gnu general public license(?: as published by the free software foundation either)? version 3"),
+    ("isc", "permission", 2, "permission to use copy modify and(?: or)? distribute this software for any purpose"),
+    ("lgpl", "lesser", 1, "gnu lesser general public licen[sc]e"),
+    ("lgpl-2.1", "lesser", 2, "gnu lesser general public license(?: as published by the free software foundation either)? version 2"),
+    ("lgpl-3", "lesser", 2, "gnu lesser general public license(?: as published by the free software foundation either)? version 3"),
+    ("mit", "granted", 2, "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("unlicense", "unencumbered", 2, "this is free and unencumbered software released into the public domain"),
+    ("zlib", "held liable", 2, "in no event will the authors be held liable for any damages arising from the use of this software"),
+]
+
 #: Signatures that name no single license.
 GENERAL = [
     ("all-rights-reserved", "reserved", 1, "all rights reserved"),
@@ -103,15 +122,12 @@ GENERAL = [
     ("permissive", "granted", 1, "permission is hereby granted free of charge"),
 ]
 
-RULE = "struct<label:string,keyword:string,priority:int,pattern:string>"
-
-
 def signature_rules() -> list[tuple[str, str, int, str]]:
-    """All rules in order: phrases, every notice of every license, general signatures."""
+    """All rules in order: phrases, every notice of every license, license texts, general signatures."""
     stated = [(label, keyword, priority, form.replace("{}", name))
               for _, keyword, priority, form in NOTICES for label, name in LICENSES]
     keyword = {"mit": "license", "apache-2": "license", "cc-by-nc": "cc by nc"}
-    return [(label, keyword[label], 5, phrase) for label, phrase in PHRASES] + stated + GENERAL
+    return [(label, keyword[label], 5, phrase) for label, phrase in PHRASES] + stated + TEXTS + GENERAL
 
 
 def count_of(text: Column, part: str) -> Column:
@@ -156,7 +172,8 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     ``label``, in order of place. Null and empty texts have no words and an empty list.
     """
     rules = signature_rules()
-    quoted = ", ".join(f"named_struct('label', '{a}', 'keyword', '{b}', 'priority', {c}, 'pattern', r'{d}')" for a, b, c, d in rules)
+    quoted = ", ".join(f"named_struct('label', '{a}', 'keyword', '{b}', 'priority', {c}, 'pattern', r'{d}', 'own', {rule in TEXTS})"
+                       for rule in rules for a, b, c, d in [rule])
     keywords = F.array(*(F.lit(k) for k in sorted({r[1] for r in rules})))
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), NOT_WORD, " "), F.lit(" "))
     words = F.regexp_replace(words, "^ +| +$", " ")
@@ -168,7 +185,7 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     # The names are looked for once in a text: as an array's only element, not again for each rule.
     fit = F.transform(F.array(F.struct(F.col("_keys").alias("keys"), named.alias("names"))), lambda has: F.filter(
         F.expr(f"array({quoted})"), lambda r: F.array_contains(has["keys"], r["keyword"]) & (
-            ~r["priority"].isin(2, 3, 4) | F.array_contains(has["names"], r["label"]))))[0]
+            r["own"] | ~r["priority"].isin(2, 3, 4) | F.array_contains(has["names"], r["label"]))))[0]
     found = F.flatten(F.transform(fit, lambda r: detections(F.col("_words"), r)))
     out = out.withColumn("_found", F.when(F.size("_keys") > 0, found).otherwise(F.array().cast(
         "array<struct<first:int,last:int,priority:int,label:string>>")))

@@ -74,3 +74,18 @@ def test_there_are_hundreds_of_rules_and_no_label_twice():
 def test_plan_has_no_python(spark):
     docs = scan_licenses(spark.createDataFrame([("a",)], "text string"))
     assert "Python" not in docs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_license_texts_and_headers(spark):
+    notices = {
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
+        "as published by the Free Software Foundation, either version 3 of the License, or any later version.": "gpl-3",
+        "under the terms of the GNU General Public License as published by a foundation": "gpl",
+        "GNU General Public License Version 3": "gpl-3",
+        "Redistribution and use in source and binary forms, with or without\n * modification, are permitted": "bsd",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose": "isc",
+        "The MIT Licence": "mit",
+        "BSD License": "bsd",
+    }
+    found = scan_licenses(spark.createDataFrame([(t,) for t in notices], "text string")).collect()
+    assert [sorted({d.label for d in r.licenses}) for r in found] == [[label] for label in notices.values()]

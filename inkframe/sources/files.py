@@ -36,8 +36,7 @@ def read_manifest_csv(spark: SparkSession, path: str, split: str | None = None)
     ``split`` names the split when the file holds one split only; otherwise the
     file must carry a ``split`` column.
     """
-    raw = _lower_names(spark.read.option("header", True).option("inferSchema", False)
-                       .option("nullValue", None).csv(path))
+    raw = _lower_names(spark.read.options(**CSV, multiLine=True, lineSep="\n").csv(path))
     if split is not None:
         raw = raw.withColumn("split", F.lit(split))
     return raw.select("split", "filename", "identity")

@@ -23,6 +23,13 @@ def test_manifest_csv_keeps_text_and_reads_markers(spark, tmp_path):
     assert cleaning.read_manifest(raw).where("identity IS NULL").count() == 1
 
 
+def test_manifest_csv_reads_quoted_fields(spark, tmp_path):
+    path = tmp_path / "labels.csv"
+    path.write_text('FILENAME,IDENTITY\na.png,"O""BRIEN"\nb.png,"LEE, ANN"\nc.png,"two\nlines"\n')
+    rows = files.read_manifest_csv(spark, str(path), "train").collect()
+    assert [r.identity for r in rows] == ['O"BRIEN', "LEE, ANN", "two\nlines"]
+
+
 def test_table_round_trip_csv(spark, tmp_path):
     df = spark.createDataFrame([("a.png", " A ", "A", None, "")],
                                "filename string, identity string, crnn_predicted string, cnn_predicted string, "

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkframe.operators import images as I
+from inkframe.operators.same_picture import same_pictures
 from inkframe.session import materialize, new_workspace, read_table, read_written
 
 INPUTS = ["path", "split", "filename", "upload_id", "height", "width", "pixels"]
@@ -46,3 +47,10 @@ def refresh_model_inputs(spark: SparkSession, tables_dir: str, out_dir: str | No
     """The model inputs of the scan collection after the delivery in ``scan_uploads``."""
     out = out_dir or new_workspace(spark, "refresh_model_inputs")
     return apply_delivery(first_inputs(spark, tables_dir), read_table(spark, tables_dir, "scan_uploads"), out)
+
+
+def leaked_scans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation and test scans that show the same picture as a training scan, which flatters every accuracy figure."""
+    inputs = refresh_model_inputs(spark, tables_dir)
+    pairs = same_pictures(inputs.where("split != 'train'"), inputs.where("split = 'train'"))
+    return pairs.withColumnRenamed("known_path", "train_path")

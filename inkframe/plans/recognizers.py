@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from inkframe.alphabet import MODELS
 from inkframe.operators import metrics
 from inkframe.operators.alignment import HEAD, explode_pairs
+from inkframe.operators.combining import combine_readings, reading_errors
 from inkframe.operators.names import correct_names, known_names
 from inkframe.operators.predictions import (
     drop_missing_predictions,
@@ -185,3 +186,14 @@ def correct_to_known_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = known_names(manifest.cleaned_labels(spark, tables_dir))
     return correct_names(drop_missing_predictions(_wide(spark, tables_dir)), names).select(
         "filename", "model", "prediction", "corrected", "distance")
+
+
+def combine_recognizers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One reading per image from all three recognisers, with the number of recognisers that gave it.
+
+    Writes the error rates of each recogniser and of the combination to ``{out_dir}/report``.
+    """
+    combined = combine_readings(_wide(spark, tables_dir))
+    out = out_dir or new_workspace(spark, "combine_recognizers")
+    reading_errors(combined).coalesce(1).write.mode("errorifexists").parquet(f"{out}/report")
+    return combined.select("filename", "identity", "reading", "votes")

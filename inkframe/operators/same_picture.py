@@ -73,13 +73,14 @@ def same_pictures(images: DataFrame, known: DataFrame) -> DataFrame:
         return parts.where(flag).select("level", F.col("picture").alias(name), F.col("n_ink").alias(f"{name}_ink"),
                                         F.posexplode("parts").alias("part", "content"))
 
-    near = (side("is_new", "new").join(side("is_known", "old"), ["level", "part", "content"])
+    # Sort-merge joins: parts and pixels are far larger than Spark estimates, too large to broadcast.
+    near = (side("is_new", "new").join(side("is_known", "old").hint("merge"), ["level", "part", "content"])
             .where("new != old and 10 * least(new_ink, old_ink) >= 9 * greatest(new_ink, old_ink)")
             .select("new", "old", "new_ink", "old_ink").distinct())
-    pixels = lambda name: pictures.select(F.col("picture").alias(name), F.col("pixels").alias(f"{name}_pixels"))
+    pixels = lambda name: pictures.select(F.col("picture").alias(name), F.col("pixels").alias(f"{name}_pixels")).hint("merge")
     either = F.col("new_ink") + F.col("old_ink") - F.col("common")
     compared = (near.join(pixels("new"), "new").join(pixels("old"), "old")
-                .withColumn("common", _common_ink("new_pixels", "old_pixels"))
+                .withColumn("common", _common_ink.asNondeterministic()("new_pixels", "old_pixels"))
                 .where(10 * F.col("common") >= 9 * either).select("new", "old", (F.col("common") / either).alias("similarity")))
     equal = inked.select(F.col("picture").alias("new"), F.col("picture").alias("old"), F.lit(1.0).alias("similarity"))
     files = lambda known, name, path: sides.where(F.col("known") == known).select(F.col("picture").alias(name), F.col("path").alias(path))

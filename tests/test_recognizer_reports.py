@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck
-from inkframe.functions.similarity import jaro_winkler
 from inkframe.operators import metrics
 from inkframe.operators.alignment import explode_pairs
 from inkframe.plans import recognizers as R
 from inkframe.plans import recognizers_sql as S
+from plain_jaro import jaro_winkler
 
 CASES = [
     (R.compare_recognizers, S.COMPARE_RECOGNIZERS_SQL),

@@ -20,10 +20,7 @@ from pyspark.sql import functions as F
 
 from inkframe.operators.images import gray_scans, list_files
 from inkframe.session import read_written
-
-# Quotes inside fields are doubled, fields may hold line breaks, and white space is kept.
-CSV = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False,
-       "ignoreTrailingWhiteSpace": False}
+from inkframe.sources.csv_records import CSV, read_csv_records
 
 
 def _lower_names(df: DataFrame) -> DataFrame:
@@ -48,7 +45,7 @@ def read_predictions_csv(spark: SparkSession, path: str) -> DataFrame:
     Columns are found by name, in any order and case; ``CRNNPredicted`` is read as ``crnn_predicted``
     and likewise for other models. Further columns, such as row numbers, are left out.
     """
-    raw = spark.read.options(**CSV, multiLine=True, lineSep="\n").csv(path)
+    raw = read_csv_records(spark, path)
     names = [re.sub(r"_?predicted$", "_predicted", c.strip().lower()) for c in raw.columns]
     kept = [c for c in names if c in ("filename", "identity") or c.endswith("_predicted")]
     return raw.toDF(*names).select(*kept)

@@ -66,3 +66,13 @@ def test_window_stream_matches_reference_sql(spark, request, which, tmp_path):
     tables = request.getfixturevalue(which)
     out = _run_in_two_sittings(spark, tables, tmp_path, PS.start_windows)
     assert_same_rows(PS.activity_windows(spark, out), duck(tables), S.PEN_ACTIVITY_WINDOWS_SQL)
+
+
+@pytest.mark.parametrize("job, batch", [
+    (PS.pen_activity_windows, lambda events: PS.window_counts(events.dropDuplicates(["event_id"])))])
+def test_an_event_table_of_many_files(spark, small_dir, tmp_path, job, batch):
+    events = P.read_events(spark, small_dir)
+    spark.read.parquet(f"{small_dir}/pen_events.parquet").repartition(3).write.parquet(f"{tmp_path}/in/pen_events.parquet")
+    found, want = job(spark, f"{tmp_path}/in", f"{tmp_path}/out"), batch(events)
+    assert found.count() == want.count() > 0
+    assert found.select(want.columns).exceptAll(want).isEmpty()

@@ -70,7 +70,7 @@ def test_window_stream_matches_reference_sql(spark, request, which, tmp_path):
 
 @pytest.mark.parametrize("job, batch", [
     (PS.pen_activity_windows, lambda events: PS.window_counts(events.dropDuplicates(["event_id"]))),
-    (PS.render_drawings_stream, drawings.render)])
+    (PS.render_drawings_stream, drawings.render), (PS.replay_strokes_stream, pen.surviving_segments)])
 def test_an_event_table_of_many_files(spark, small_dir, tmp_path, job, batch):
     events = P.read_events(spark, small_dir)
     spark.read.parquet(f"{small_dir}/pen_events.parquet").repartition(3).write.parquet(f"{tmp_path}/in/pen_events.parquet")

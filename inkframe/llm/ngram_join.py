@@ -29,6 +29,8 @@ BAND_HASHES = 4
 MISSED = 1e-9
 #: N-grams of a block of candidates: about 32 MB.
 BLOCK_NGRAMS = 4_000_000
+#: Sets that one prefix tree holds at most.
+TREE_SETS = 64
 
 MULTIPLIERS = mix(np.arange(1, 1025, dtype=np.uint64)) | np.uint64(1)
 
@@ -135,33 +137,51 @@ class PrefixTree:
 def link_block(sets: list[np.ndarray], known: list, percent: int) -> list[int]:
     """For each set the number of the first one it is linked with, directly or through others.
 
-    Sets with the same value in ``known`` count as linked beforehand.
+    Sets with the same value in ``known`` count as linked beforehand. Two sets that overlap enough
+    share a number that is among the rarest of both: so rare that without it and the rarer ones
+    too few are left. Only the trees that hold such a number are searched.
     """
     tokens, places, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     rank = np.empty(len(tokens), np.int64)
     rank[np.lexsort((tokens, -counts))] = np.arange(len(tokens))
+    several = np.count_nonzero(counts > 1)
     ends = np.cumsum([len(s) for s in sets])
     ranks = np.split(rank[places], ends[:-1])
     wanted = np.zeros(len(tokens), bool)
-    groups: dict[object, tuple[list[PrefixTree], list[int]]] = {}
-    for k, own in enumerate(ranks):
+    merged: dict[object, object] = {}
+
+    def group(name: object) -> object:
+        while name in merged:
+            merged[name] = name = merged.get(merged[name], merged[name])
+        return name
+
+    trees: list[PrefixTree] = []
+    names, sizes = [], []
+    holders: dict[int, set[int]] = {}
+    for own, name in zip(ranks, known, strict=True):
         own.sort()
+        rare = own[-(-percent * len(own) // 100) - 1:]
+        rare = rare[:np.searchsorted(rare, several)].tolist()
         wanted[own] = True
-        trees, members = groups.pop(known[k], ([], []))
-        for name in [g for g, (others, _) in groups.items() if any(t.has_partner(wanted, len(own), percent) for t in others)]:
-            more, further = groups.pop(name)
-            trees, members = trees + more, members + further
-            known = [known[k] if v == name else v for v in known]
-        if not trees:
-            trees = [PrefixTree(own[:0], len(own), len(own))]
-        trees[0].add(own)
-        groups[known[k]] = trees, [*members, k]
+        home = None
+        for tree in sorted(set().union(*(holders.get(r, ()) for r in rare))):
+            if group(names[tree]) != group(name):
+                if not trees[tree].has_partner(wanted, len(own), percent):
+                    continue
+                merged[group(names[tree])] = group(name)
+            home = tree
         wanted[own] = False
-    first = list(range(len(sets)))
-    for _, members in groups.values():
-        for k in members:
-            first[k] = min(members)
-    return first
+        if home is None or sizes[home] == TREE_SETS:
+            home = len(trees)
+            trees.append(PrefixTree(own[:0], len(own), len(own)))
+            names.append(name)
+            sizes.append(0)
+        trees[home].add(own)
+        sizes[home] += 1
+        for r in rare:
+            holders.setdefault(r, set()).add(home)
+    first: dict[object, int] = {}
+    return [first.setdefault(group(name), k) for k, name in enumerate(known)]
 
 
 def links_within(sets: DataFrame, keys: list[str], percent: int) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from inkframe.llm import ngram_join
@@ -53,3 +54,14 @@ def test_no_texts(spark):
 def test_a_single_short_text(spark, text):
     docs = spark.createDataFrame([(3, text)], "doc_id long, text string")
     assert [tuple(r) for r in group_similar(docs).drop("version").collect()] == [(3, 1, 3)]
+
+
+def test_sets_that_only_resemble_each_other_are_not_all_compared(monkeypatch):
+    pick = np.random.default_rng(5)
+    common = pick.integers(0, 1 << 62, 60)
+    sets = [np.unique(np.r_[common, pick.integers(0, 1 << 62, 40)]).astype(np.uint64) for _ in range(300)]
+    sets += [np.unique(np.r_[s[1:], pick.integers(0, 1 << 62, 1).astype(np.uint64)]) for s in sets[:100]]
+    searches, search = [], ngram_join.PrefixTree.has_partner
+    monkeypatch.setattr(ngram_join.PrefixTree, "has_partner", lambda *a: searches.append(1) or search(*a))
+    assert ngram_join.link_block(sets, list(range(400)), 85) == [*range(300), *range(100)]
+    assert len(searches) < 800

@@ -194,8 +194,11 @@ def links_within(sets: DataFrame, keys: list[str], percent: int) -> DataFrame:
     return sets.groupBy(*keys).applyInPandas(join, "a long, b long")
 
 
-def exact_links(sets: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
-    """Links among the candidates of each component, dealt into as many blocks as ``blocks`` has for it."""
+def exact_links(sets: DataFrame, blocks: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
+    """Links among the candidates of each component, dealt into as many blocks as ``blocks`` has for it.
+
+    ``keys`` (digest, key) has the bands of all texts.
+    """
     sets = sets.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("digest"), F.col("blocks")))
     links = materialize(links_within(sets.withColumn("known", F.col("digest")), ["component", "block"], percent))
     large = blocks.where("blocks > 1")
@@ -207,14 +210,19 @@ def exact_links(sets: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
     heads = heads.groupBy("component", "block").agg(F.max_by("digest", "count").alias("digest"))
     heads = sets.join(heads.select("digest"), "digest", "left_semi").withColumn("known", F.col("digest"))
     links = materialize(links.union(links_within(heads, ["component"], percent)))
-    # Components that are not one linked group by now are searched across all pairs of blocks.
+    # What is still apart in large components is compared wherever it shares a band, small bands many to a task.
     known = connected_components(links).select(F.col("node").alias("digest"), F.col("component").alias("known"))
-    sets = sets.where("blocks > 1").join(known, "digest")
-    open_ones = sets.groupBy("component").agg(F.min("known").alias("x"), F.max("known").alias("y")).where("x != y").select("component")
+    sets = materialize(sets.where("blocks > 1").join(known, "digest").select("digest", "grams", "known").dropDuplicates(["digest"]))
+    keys = keys.join(sets.select("digest", "known", (F.length("grams") / 8).alias("n")), "digest").distinct()
+    bands = keys.groupBy("key").agg(F.min("known").alias("x"), F.max("known").alias("y"), F.sum("n").alias("n"))
+    bands = materialize(bands.where("x != y").select("key", "n", F.ceil(F.col("n") / BLOCK_NGRAMS).alias("blocks")))
+    tasks = math.ceil((bands.where("blocks = 1").agg(F.sum("n")).first()[0] or 1) / BLOCK_NGRAMS)
+    places = keys.select("digest", "key").join(bands, "key").withColumns({
+        "place": F.when(F.col("blocks") > 1, F.col("key")).otherwise(F.pmod("key", F.lit(tasks))), "block": F.pmod(F.xxhash64("digest"), F.col("blocks"))})
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
-    pairs = sets.join(open_ones, "component", "left_semi").select("*", other).where("other != block").withColumns(
-        {"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    return links.union(links_within(pairs, ["component", "low", "high"], percent))
+    pairs = places.select("*", other).where("blocks = 1 or other != block").select(
+        "digest", "place", "blocks", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).distinct()
+    return links.union(links_within(sets.join(pairs, "digest"), ["place", "blocks", "low", "high"], percent))
 
 
 def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -239,7 +247,7 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     blocks = candidates.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_NGRAMS).alias("blocks"))
     sets = docs.join(candidates.select("doc_id", "digest", "component"), "doc_id").select("component", "digest", "text")
     sets = materialize(sets.mapInArrow(lambda b: full_sets(b, words), "component long, digest long, grams binary"))
-    linked = connected_components(exact_links(sets, blocks, percent)).withColumnRenamed("node", "digest")
+    linked = connected_components(exact_links(sets, blocks, keys, percent)).withColumnRenamed("node", "digest")
     named = classes.join(linked, "digest", "left").withColumn("component", F.coalesce("component", "digest"))
     named = materialize(named.select("digest", "doc_id", "component"))
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))

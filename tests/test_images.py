@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from conftest import assert_same_rows, duck
 from inkframe.imaging import kernels as K
@@ -286,3 +287,9 @@ def test_training_set_accounts_for_every_row(spark, request, which, tmp_path):
     assert kept.select("split", "row_idx").distinct().count() == kept.count()
     for r in rejects.where("reason in ('no_image', 'bad_image')").collect():
         assert (r["split"], r["filename"]) not in images
+
+
+def test_images_are_handled_few_at_a_time(spark):
+    together = I.image_udf(LongType())(lambda rows: rows * 0 + len(rows))
+    sizes = [r.n for r in spark.range(0, 1000, 1, 1).select(together("id").alias("n")).collect()]
+    assert len(sizes) == 1000 and max(sizes) == I.IMAGES_AT_ONCE

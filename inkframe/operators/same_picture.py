@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import LongType
 
+from inkframe.operators.images import IMAGES_AT_ONCE
 from inkframe.session import materialize
 
 INK = 255
@@ -32,7 +33,7 @@ def n_parts(level: int) -> int:
 
 def _parts_by_level(batches):
     """Each image once for its own level and once for the next, with a number for the ink of every part."""
-    for images in batches:
+    for images in (batch[k:k + IMAGES_AT_ONCE] for batch in batches for k in range(0, len(batch), IMAGES_AT_ONCE)):
         rows = []
         for image in images.itertuples(index=False):
             ink = np.frombuffer(image.pixels, dtype=np.uint8) == INK

@@ -15,7 +15,7 @@ steps. Only canvases with more than one block take part in this.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -156,22 +156,34 @@ def layers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 out = []
         for height in sorted(heights, reverse=True):
             out.append((None, canvas, None, block, depth, height, pack(board.layer(height))))
+            if len(out) >= ROWS_OUT:
+                yield batch()
+                out = []
     if out:
         yield batch()
 
 
-@F.arrow_udf(BinaryType())
-def _lay_over(upper: pa.Array, lower: pa.Array) -> pa.Array:
-    found = []
-    for at in range(0, len(upper), ROWS_OUT):
-        both = lay_over(unpack(upper[at:at + ROWS_OUT].to_pylist()), unpack(lower[at:at + ROWS_OUT].to_pylist()))
-        found += [packed.tobytes() for packed in np.packbits(both.reshape(len(both), -1), axis=1)]
-    return pa.array(found, pa.binary())
+def _in_pieces(fn: Callable) -> Callable:
+    """A column function that works on ROWS_OUT rows at a time and hands them back before it takes the next."""
+    def pieces(batches: Iterator) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for at in range(0, max(1, len(columns[0])), ROWS_OUT):
+                own = [c[at:at + ROWS_OUT].to_pylist() for c in columns]
+                yield pa.array(fn(*own) if own[0] else [], pa.binary())
+
+    return F.arrow_udf(pieces, BinaryType(), F.ArrowUDFType.SCALAR_ITER)
+
+
+@_in_pieces
+def _lay_over(upper: list, lower: list) -> list[bytes]:
+    both = lay_over(unpack(upper), unpack(lower))
+    return [packed.tobytes() for packed in np.packbits(both.reshape(len(both), -1), axis=1)]
 
 
-@F.arrow_udf(BinaryType())
-def _pixels(layer: pa.Array) -> pa.Array:
-    return pa.array([row.tobytes() for at in range(0, len(layer), ROWS_OUT) for row in model_pixels(unpack(layer[at:at + ROWS_OUT].to_pylist()))], pa.binary())
+@_in_pieces
+def _pixels(layer: list) -> list[bytes]:
+    return [row.tobytes() for row in model_pixels(unpack(layer))]
 
 
 def whole_layers(parts: DataFrame, below: DataFrame) -> DataFrame:

@@ -23,8 +23,6 @@ from inkframe.llm.text_bytes import BASE, Chunk, cut_long, mix, text_chunks
 from inkframe.session import materialize
 
 ORDER = 4
-#: Different texts of each language, about, whose cross-entropies set the limit of rejection.
-CALIBRATION_TEXTS = 2_000
 #: Up to so many letters a cross-entropy is steadier the longer the text is.
 STEADY = 400
 #: Counts of n-grams that a task holds for each language before it merges them, and passes them on if too many stay.
@@ -216,11 +214,6 @@ def hash_strings(grams: np.ndarray, n: int) -> np.ndarray:
     return mix(total)
 
 
-def place(key: Column | str) -> Column:
-    """A number from 0 to 1 that depends on the value alone, spread evenly over different values."""
-    return F.pmod(F.xxhash64(key), F.lit(1 << 40)) / (1 << 40)
-
-
 def learn_languages(texts: DataFrame) -> Models:
     """Models of all languages in ``texts``, which has ``text`` and ``lang``; rows with a null are left out.
 
@@ -243,22 +236,28 @@ def learn_languages(texts: DataFrame) -> Models:
 
 
 def calibrate(models: Models, texts: DataFrame) -> None:
-    """Set each language's usual cross-entropy and how far a text may lie above it.
+    """Set each language's usual cross-entropy and how far a text may lie above it, from all its different texts.
 
-    Both come from about CALIBRATION_TEXTS different texts of each language, chosen by a hash.
+    Values are rounded before they are counted, so that few are left for the quantiles however many texts there are.
     """
-    among = F.lit(False)
-    for row in texts.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("kinds")).collect():
-        among |= (F.col("lang") == row.lang) & (place("text") * row.kinds < CALIBRATION_TEXTS)
     shared = texts.sparkSession.sparkContext.broadcast(models)
-    found = texts.where(among).distinct().select("lang", identify(shared)(F.col("text")).alias("own")).where("own.letters > 0").select(
-        "lang", "own.entropy", "own.letters", "own.lang_pred").where("lang = lang_pred").toPandas()
-    models.usual, models.limit = np.zeros(len(models.languages)), np.full(len(models.languages), np.inf)
-    for k, name in enumerate(models.languages):
-        if len(own := found[found["lang"] == name]):
-            models.usual[k] = own["entropy"].median()
-            above = (own["entropy"] - models.usual[k]) * np.sqrt(np.minimum(own["letters"], STEADY))
-            models.limit[k] = 1.5 * max(above.quantile(0.999), 10.0)
+    found = texts.select("lang", F.xxhash64("text").alias("version"), identify(shared)(F.col("text")).alias("own"))
+    found = materialize(found.select("lang", "version", "own.lang_pred", "own.entropy", "own.letters").dropDuplicates(["lang", "version"]))
+    found = found.where("letters > 0 and lang = lang_pred")
+
+    def quantile(rows: DataFrame, value: Column, share: float) -> DataFrame:
+        counts = rows.groupBy("lang", F.round(value, 4).alias("value")).count()
+        return counts.groupBy("lang").agg(F.percentile("value", share, F.col("count")).alias("quantile"))
+
+    usual = {r["lang"]: r["quantile"] for r in quantile(found, F.col("entropy"), 0.5).collect()}
+    models.usual = np.array([usual.get(name, 0.0) for name in models.languages])
+    models.limit = np.full(len(models.languages), np.inf)
+    if not usual:
+        return
+    medians = texts.sparkSession.createDataFrame(list(usual.items()), "lang string, usual double")
+    above = (F.col("entropy") - F.col("usual")) * F.sqrt(F.least("letters", F.lit(STEADY)))
+    for row in quantile(found.join(F.broadcast(medians), "lang"), above, 0.999).collect():
+        models.limit[models.languages.index(row["lang"])] = 1.5 * max(row["quantile"], 10.0)
 
 
 def identify(shared):

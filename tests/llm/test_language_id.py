@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -106,3 +107,14 @@ def test_counts_are_whole_however_few_a_task_holds(monkeypatch):
             for r in part.to_pylist():
                 found[r["lang"], r["ngram"]] += r["n"]
         assert {k: v for k, v in found.items() if not k[1].endswith(" ")} == {k: v for k, v in expected.items() if not k[1].endswith(" ")}
+
+
+def test_all_texts_set_the_usual_entropy_and_the_limit(spark):
+    pick = random.Random(14)
+    texts = sorted({(sentence(pick, "xa", pick.randint(2, 9)), "xa") for _ in range(6_000)})
+    models = learn_languages(spark.createDataFrame(texts + texts[:900], "text string, lang string"))
+    found, count = models.entropies(pa.array([t for t, _ in texts]))
+    middle = np.median(found[:, 0])
+    above = (found[:, 0] - middle) * np.sqrt(np.minimum(count, language_id.STEADY))
+    assert len(texts) > 4_000 and abs(models.usual[0] - middle) < 2e-4
+    assert abs(models.limit[0] - 1.5 * max(np.quantile(above, 0.999), 10)) < 0.01

@@ -119,8 +119,8 @@ class PrefixTree:
                 child.run, child.children, child.ends = child.run[:same], [rest], False
             node, items = child, items[same:]
 
-    def has_partner(self, wanted: np.ndarray, size: int, percent: int) -> bool:
-        """Whether a set here overlaps enough with the one of ``size`` numbers that ``wanted`` marks."""
+    def has_partner(self, wanted: np.ndarray, size: int, common: int, percent: int) -> bool:
+        """Whether a set here overlaps enough with the one of ``size`` numbers that ``wanted`` marks; ``common`` of them other sets have too."""
         need = lambda other: -(-percent * (size + other) // (100 + percent))
         stack = [(self, 0, 0)]
         while stack:
@@ -129,7 +129,7 @@ class PrefixTree:
             depth += len(node.run)
             if node.ends and overlap >= need(depth):
                 return True
-            if node.children and min(size, overlap + node.longest - depth) >= need(max(node.shortest, depth)):
+            if node.children and min(common, overlap + node.longest - depth) >= need(max(node.shortest, depth)):
                 stack += [(child, depth, overlap) for child in node.children]
         return False
 
@@ -139,7 +139,8 @@ def link_block(sets: list[np.ndarray], known: list, percent: int) -> list[int]:
 
     Sets with the same value in ``known`` count as linked beforehand. Two sets that overlap enough
     share a number that is among the rarest of both: so rare that without it and the rarer ones
-    too few are left. Only the trees that hold such a number are searched.
+    too few are left. Only the trees that hold such a number are searched. Smaller sets come first:
+    as all later ones are as large, they need a larger overlap, and fewer of their numbers lead to them.
     """
     tokens, places, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     rank = np.empty(len(tokens), np.int64)
@@ -158,15 +159,15 @@ def link_block(sets: list[np.ndarray], known: list, percent: int) -> list[int]:
     trees: list[PrefixTree] = []
     names, sizes = [], []
     holders: dict[int, set[int]] = {}
-    for own, name in zip(ranks, known, strict=True):
-        own.sort()
-        rare = own[-(-percent * len(own) // 100) - 1:]
-        rare = rare[:np.searchsorted(rare, several)].tolist()
+    for place in sorted(range(len(sets)), key=lambda k: len(sets[k])):
+        own, name = np.sort(ranks[place]), known[place]
+        common = int(np.searchsorted(own, several))
+        rare = own[-(-percent * len(own) // 100) - 1:common].tolist()
         wanted[own] = True
         home = None
         for tree in sorted(set().union(*(holders.get(r, ()) for r in rare))):
             if group(names[tree]) != group(name):
-                if not trees[tree].has_partner(wanted, len(own), percent):
+                if not trees[tree].has_partner(wanted, len(own), common, percent):
                     continue
                 merged[group(names[tree])] = group(name)
             home = tree
@@ -178,7 +179,7 @@ def link_block(sets: list[np.ndarray], known: list, percent: int) -> list[int]:
             sizes.append(0)
         trees[home].add(own)
         sizes[home] += 1
-        for r in rare:
+        for r in own[-(-2 * percent * len(own) // (100 + percent)) - 1:common].tolist():
             holders.setdefault(r, set()).add(home)
     first: dict[object, int] = {}
     return [first.setdefault(group(name), k) for k, name in enumerate(known)]

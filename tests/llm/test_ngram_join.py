@@ -65,3 +65,20 @@ def test_sets_that_only_resemble_each_other_are_not_all_compared(monkeypatch):
     monkeypatch.setattr(ngram_join.PrefixTree, "has_partner", lambda *a: searches.append(1) or search(*a))
     assert ngram_join.link_block(sets, list(range(400)), 85) == [*range(300), *range(100)]
     assert len(searches) < 800
+
+
+def test_a_long_common_passage_leads_to_few_searches(monkeypatch):
+    pick = np.random.default_rng(6)
+    passage = pick.integers(0, 1 << 62, 340)
+    searches, search = [], ngram_join.PrefixTree.has_partner
+    monkeypatch.setattr(ngram_join.PrefixTree, "has_partner", lambda *a: searches.append(1) or search(*a))
+    for own in (np.full(300, 60), pick.integers(30, 130, 300)):
+        sets = [np.unique(np.r_[passage, pick.integers(0, 1 << 62, n)]).astype(np.uint64) for n in own]
+        group = list(range(300))
+        for a in range(300):
+            for b in range(a):
+                if 100 * 340 >= 80 * (340 + own[a] + own[b]) and group[a] != group[b]:
+                    group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+        searches.clear()
+        assert ngram_join.link_block(sets, list(range(300)), 80) == group
+        assert len(searches) < 3_000

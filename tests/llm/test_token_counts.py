@@ -34,3 +34,19 @@ def test_counts_match_the_library(spark):
     rows = count_tokens(docs, PATH).collect()
     assert [r.n_tokens for r in rows] == [len(tokenizer.encode(t or "", add_special_tokens=False)) for t in texts]
     assert count_tokens(docs.limit(0), PATH).count() == 0
+
+
+def test_a_word_is_encoded_once():
+    tokenizer, encoded = Tokenizer.from_file(PATH), []
+
+    class Counting:
+        def encode_batch_fast(self, texts, add_special_tokens):
+            encoded.extend(texts)
+            return tokenizer.encode_batch_fast(texts, add_special_tokens=add_special_tokens)
+
+    known = {}
+    texts = [*odd_texts(), "the old été, and the old day. " * 500, "y" * 1_000]
+    for _ in range(2):
+        assert token_counts.lengths(Counting(), known, texts) == [len(tokenizer.encode(t, add_special_tokens=False)) for t in texts]
+    words = [w for w in encoded if len(w) <= token_counts.WORD_CHARS]
+    assert len(words) == len(set(words)) == len(known) and " old" in known

@@ -141,7 +141,12 @@ class Models:
     limit: np.ndarray | None = None
 
     def log_probabilities(self, chars: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """Log probability of the character at each place, given those before it: a column per language."""
+        """Log probability of the character at each place, given those before it: a column per language.
+
+        Texts repeat most of their n-grams, so each different one is looked up once.
+        """
+        _, at, inverse = np.unique(ngram_hashes(chars, places, ORDER), return_index=True, return_inverse=True)
+        places = places[at]
         out = np.zeros((len(places), len(self.languages)), np.float32)
         grams = [ngram_hashes(chars, places, n) for n in range(1, ORDER + 1)]
         before = [ngram_hashes(chars, places - 1, n) for n in range(ORDER)]
@@ -154,7 +159,7 @@ class Models:
                 hit, value = self.contexts[k][n].find(before[n][left])
                 own[left[hit]] += value
             own[left] -= np.float32(np.log(ALPHABET))
-        return out
+        return out[inverse]
 
     def entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Cross-entropy per character under each language, and number of letters, of every text."""

@@ -118,3 +118,15 @@ def test_all_texts_set_the_usual_entropy_and_the_limit(spark):
     above = (found[:, 0] - middle) * np.sqrt(np.minimum(count, language_id.STEADY))
     assert len(texts) > 4_000 and abs(models.usual[0] - middle) < 2e-4
     assert abs(models.limit[0] - 1.5 * max(np.quantile(above, 0.999), 10)) < 0.01
+
+
+def test_repeated_ngrams_are_looked_up_once(spark, monkeypatch):
+    pick = random.Random(15)
+    models = learn_languages(spark.createDataFrame([(sentence(pick, a, 200), a) for a in SYLLABLES], "text string, lang string"))
+    text = sentence(pick, "xa", 3)
+    alone, _ = models.entropies(pa.array([text]))
+    asked, find = [], language_id.Hashes.find
+    monkeypatch.setattr(language_id.Hashes, "find", lambda self, wanted: asked.append(len(wanted)) or find(self, wanted))
+    many, _ = models.entropies(pa.array([text] * 500))
+    assert np.array_equal(many, np.repeat(alone, 500, axis=0))
+    assert max(asked) <= len(text)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck
 from inkframe.operators import pen
@@ -61,3 +62,13 @@ def test_session_stats(spark, request, which):
     for r in stats.collect():
         assert (r["n_segments"], r["n_surviving"]) == by_canvas.get(r["canvas_id"], (0, 0))
     assert_same_rows(stats.drop("n_segments", "n_surviving"), duck(tables), S.CANVAS_COUNTS_SQL)
+
+
+def test_a_long_log_is_dealt_to_more_tasks(spark, small_dir, monkeypatch):
+    events = P.read_events(spark, small_dir)
+    stats = sorted(map(tuple, pen.session_stats(events, block=16).collect()))
+    n = events.count()
+    monkeypatch.setattr(pen, "EVENTS_PER_TASK", n // 40)
+    sizes = pen.blocked_events(events, block=16, all_kinds=True).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 20 and max(r["count"] for r in sizes) < n / 8
+    assert sorted(map(tuple, pen.session_stats(events, block=16).collect())) == stats
